@@ -57,7 +57,7 @@ def greedy_cover(edges: DataFrame, universe: DataFrame, max_rounds: int | None =
     picks: list[tuple[str, int]] = []
     while max_rounds is None or len(picks) < max_rounds:
         counts = remaining.groupBy("host").agg(F.count(F.lit(1)).alias("n")).join(first, "host")
-        top = counts.orderBy(F.col("n").desc(), F.col("first_pos").asc()).limit(CANDIDATES_PER_PASS).collect()
+        top = counts.orderBy(F.col("n").desc(), F.col("first_pos").asc(), F.col("host").asc()).limit(CANDIDATES_PER_PASS).collect()
         top = [r for r in top if r["n"] > 0]
         if not top:
             break

@@ -52,7 +52,7 @@ def select_links(
     if strict:
         cand = cand.filter(contains_word(F.lower("href"), F.lower("code")))
     best = cand.groupBy("code", "domain", "priority").agg(
-        F.min(F.struct("rank", "fetched_at", "href")).alias("_b")
+        F.min(F.struct(F.col("rank").isNull().alias("_rn"), "rank", "fetched_at", "href")).alias("_b")
     )
     best = best.join(codes.select("code"), "code", "left_semi")
     w = Window.partitionBy("code").orderBy("priority", "domain")

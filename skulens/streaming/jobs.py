@@ -234,7 +234,7 @@ def start_select_links(
     if strict:
         cand = cand.filter(contains_word(F.lower("href"), F.lower("code")))
     cand = cand.join(codes.select("code"), "code", "left_semi")
-    best = cand.groupBy("code", "domain", "priority").agg(F.min(F.struct("rank", "fetched_at", "href")).alias("_b"))
+    best = cand.groupBy("code", "domain", "priority").agg(F.min(F.struct(F.col("rank").isNull().alias("_rn"), "rank", "fetched_at", "href")).alias("_b"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.select("code", "domain", "priority", "_b.rank", "_b.fetched_at", "_b.href"), batch_id)
