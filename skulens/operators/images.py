@@ -102,12 +102,19 @@ def _summary(items: DataFrame) -> DataFrame:
     )
 
 
+def one_decimal(num, den):
+    """num / den to one decimal, half-even on the exact binary value of the
+    quotient (as Python's ``f"{x:.1f}"`` prints it); 0.0 when den is 0."""
+    text = F.regexp_replace(F.format_number(num / den, 1), ",", "")
+    return F.when(den > 0, text.cast("double")).otherwise(F.lit(0.0)).cast("double")
+
+
 def _finish_summary(agg: DataFrame, extra: list[str] | None = None) -> DataFrame:
     cols = [F.col(c).cast("bigint") for c in (extra or [])]
     return agg.select(
         *cols,
         F.col("entries").cast("bigint"), F.col("unique_skus").cast("bigint"), F.col("images").cast("bigint"),
-        F.when(F.col("unique_skus") > 0, F.round(F.col("images") / F.col("unique_skus"), 1)).otherwise(F.lit(0.0)).cast("double").alias("avg_images"),
+        one_decimal(F.col("images"), F.col("unique_skus")).alias("avg_images"),
         (F.col("entries") - F.col("unique_skus")).cast("bigint").alias("duplicates"),
     )
 
