@@ -5,13 +5,11 @@ rows (a host's first position is its smallest ``pos``).  The universe is every
 code of the link rows, placeholders included.
 
 Exact greedy: each round takes the host with the most not-yet-covered codes,
-ties to the smallest first position, until no host adds a code.  Several
-rounds are settled per pass: with hosts sorted by (uncovered count desc,
-first position), a prefix of hosts whose uncovered codes are pairwise
-disjoint is exactly the next rounds of the sequential greedy (none of them
-loses a code to an earlier one, and every host below the prefix was already
-ranked lower and can only lose codes).  The edge table stays distributed and
-shrinks each pass; the driver sees one row per candidate host.
+ties to the smallest first position (then host name), until no host adds a
+code.  The edge table stays distributed and shrinks every pass; several
+rounds are settled per pass (see :func:`greedy_cover`), so the driver only
+sees the candidate hosts of a pass and, when small enough, the codes those
+candidates share.
 """
 
 from __future__ import annotations
@@ -23,7 +21,12 @@ from skulens.functions import hosts as H
 from skulens.operators.common import bounded_broadcast, checkpoint_root
 
 # Candidate hosts inspected per pass.
-CANDIDATES_PER_PASS = 64
+CANDIDATES_PER_PASS = 256
+# Most code rows (codes carried by two or more candidates) brought to the
+# driver in one pass; beyond it the pass uses the disjoint-prefix rule.
+SHARED_MAX_ROWS = 500_000
+# Passes between reliable checkpoints of the uncovered edges.
+CHECKPOINT_EVERY = 4
 
 
 def cover_edges(links: DataFrame, exclude: DataFrame | None, order_col: str = "pos") -> tuple[DataFrame, DataFrame]:
@@ -47,42 +50,99 @@ def greedy_cover(edges: DataFrame, universe: DataFrame, max_rounds: int | None =
     """Exact greedy host cover; one row per round.
 
     Columns: round, host, new_codes, covered (running), universe (size).
+
+    Each pass takes the top ``K + 1`` hosts by (uncovered codes desc, first
+    position, host).  Among the top ``K`` the sequential greedy is replayed on
+    the driver using only the codes that two or more of them carry (their
+    count is size-checked; above :data:`SHARED_MAX_ROWS` the pass falls back
+    to the longest prefix of pairwise disjoint hosts).  A replayed pick is
+    only accepted while it still ranks above the (K+1)-th host's original key:
+    counts only fall, so no host outside the top ``K`` can overtake it.  The
+    edges left uncovered are cached, with a reliable checkpoint every few
+    passes to bound the lineage.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     n_universe = universe.count()
-    first = edges.groupBy("host").agg(F.min("pos").alias("first_pos"))
-    first = first.checkpoint()
+    first = edges.groupBy("host").agg(F.min("pos").alias("first_pos")).checkpoint()
     remaining = edges.select("host", "code").checkpoint()
     picks: list[tuple[str, int]] = []
+    passes = 0
     while max_rounds is None or len(picks) < max_rounds:
         counts = remaining.groupBy("host").agg(F.count(F.lit(1)).alias("n")).join(first, "host")
-        top = counts.orderBy(F.col("n").desc(), F.col("first_pos").asc(), F.col("host").asc()).limit(CANDIDATES_PER_PASS).collect()
-        top = [r for r in top if r["n"] > 0]
+        ranked = counts.orderBy(F.col("n").desc(), F.col("first_pos").asc(), F.col("host").asc())
+        top = ranked.limit(CANDIDATES_PER_PASS + 1).collect()
+        top = [(r["host"], int(r["n"]), r["first_pos"]) for r in top if r["n"] > 0]
         if not top:
             break
-        accepted = _disjoint_prefix(remaining, [r["host"] for r in top])
-        if max_rounds is not None:
-            accepted = min(accepted, max_rounds - len(picks))
-        picks.extend((top[i]["host"], int(top[i]["n"])) for i in range(accepted))
-        chosen = spark.createDataFrame([(top[i]["host"],) for i in range(accepted)], "host string")
-        covered = remaining.join(F.broadcast(chosen), "host").select("code").distinct()
+        cands = top[:CANDIDATES_PER_PASS]
+        bound = top[CANDIDATES_PER_PASS] if len(top) > CANDIDATES_PER_PASS else None
+        budget = None if max_rounds is None else max_rounds - len(picks)
+        chosen = _settle(remaining, cands, bound, budget)
+        picks.extend(chosen)
+        chosen_df = spark.createDataFrame([(h,) for h, _ in chosen], "host string")
+        covered = remaining.join(F.broadcast(chosen_df), "host").select("code").distinct()
+        previous = remaining
         remaining = remaining.join(covered, "code", "left_anti")
-        remaining = remaining.checkpoint()
+        passes += 1
+        remaining = remaining.checkpoint() if passes % CHECKPOINT_EVERY == 0 else remaining.cache()
+        remaining.count()
+        previous.unpersist()
     return _rounds_frame(spark, picks, n_universe)
 
 
-def _disjoint_prefix(remaining: DataFrame, hosts: list[str]) -> int:
-    """Length of the longest prefix of ``hosts`` with pairwise disjoint codes."""
-    if len(hosts) == 1:
-        return 1
+def _key(host: str, n: int, first) -> tuple:
+    return (-n, first, host)
+
+
+def _settle(remaining: DataFrame, cands: list, bound, budget: int | None) -> list[tuple[str, int]]:
+    """Rounds that the candidates settle exactly (at least one)."""
     spark = remaining.sparkSession
-    ranks = spark.createDataFrame([(h, i) for i, h in enumerate(hosts)], "host string, idx int")
-    per_code = remaining.join(F.broadcast(ranks), "host").groupBy("code").agg(
-        F.slice(F.sort_array(F.collect_list("idx")), 1, 2).alias("two")
+    if len(cands) == 1:
+        return [(cands[0][0], cands[0][1])]
+    ranks = spark.createDataFrame([(h, i) for i, (h, _, _) in enumerate(cands)], "host string, idx int")
+    shared = (
+        remaining.join(F.broadcast(ranks), "host")
+        .groupBy("code")
+        .agg(F.sort_array(F.collect_list("idx")).alias("idx"))
+        .filter(F.size("idx") >= 2)
+        .select("idx")
     )
-    clash = per_code.filter(F.size("two") == 2).agg(F.min(F.col("two")[1]).alias("m")).collect()[0]["m"]
-    return len(hosts) if clash is None else int(clash)
+    rows = shared.limit(SHARED_MAX_ROWS + 1).collect()
+    if len(rows) > SHARED_MAX_ROWS:
+        clash = shared.agg(F.min(F.col("idx")[1])).collect()[0][0]
+        n_ok = max(1, min(clash, len(cands)))
+        out = [(h, n) for h, n, _ in cands[:n_ok]]
+        return out if budget is None else out[:budget]
+    lists = [r["idx"] for r in rows]
+    carriers: dict[int, list[int]] = {}
+    for j, idx in enumerate(lists):
+        for i in idx:
+            carriers.setdefault(i, []).append(j)
+    counts = {i: n for i, (_, n, _) in enumerate(cands)}
+    done_codes: set[int] = set()
+    picked: set[int] = set()
+    out: list[tuple[str, int]] = []
+    limit = _key(*bound) if bound is not None else None
+    while budget is None or len(out) < budget:
+        live = [i for i in counts if i not in picked]
+        if not live:
+            break
+        best = min(live, key=lambda i: _key(cands[i][0], counts[i], cands[i][2]))
+        if counts[best] == 0:
+            break
+        if limit is not None and _key(cands[best][0], counts[best], cands[best][2]) > limit:
+            break
+        picked.add(best)
+        out.append((cands[best][0], counts[best]))
+        for j in carriers.get(best, []):
+            if j in done_codes:
+                continue
+            done_codes.add(j)
+            for i in lists[j]:
+                if i != best:
+                    counts[i] -= 1
+    return out
 
 
 def _rounds_frame(spark, picks: list[tuple[str, int]], n_universe: int) -> DataFrame:

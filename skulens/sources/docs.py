@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skulens.operators.common import spread
+
 _STRING_LISTS = ("ARRAY<STRING>", "ARRAY<VOID>")
 
 
@@ -21,7 +23,7 @@ def parsed_docs(docs: DataFrame, body_col: str = "body") -> DataFrame:
     """
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col(body_col))
-    return docs.withColumn("doc", v).withColumn(
+    return spread(docs).withColumn("doc", v).withColumn(
         "ok", F.coalesce(F.schema_of_variant("doc").startswith("ARRAY"), F.lit(False))
     )
 

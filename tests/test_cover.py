@@ -69,3 +69,15 @@ def test_approx_cover_is_a_cover_and_small(spark):
         assert covered == carried
         assert sum(r["new_codes"] for r in rounds) == len(carried)
         assert len(chosen) <= 2 * len(models.greedy(edges)) + 1
+
+
+def test_small_candidate_windows_and_fallback(spark, monkeypatch):
+    for k, cap in ((2, 500_000), (3, 1), (5, 0)):
+        monkeypatch.setattr(V, "CANDIDATES_PER_PASS", k)
+        monkeypatch.setattr(V, "SHARED_MAX_ROWS", cap)
+        for seed in (11, 12):
+            edges, codes = _random_edges(seed)
+            e = _edges(spark, edges).groupBy("host", "code").agg(F.min("pos").alias("pos"))
+            universe = spark.createDataFrame([(c,) for c in codes], "code string")
+            got = [(r["host"], r["new_codes"]) for r in V.greedy_cover(e, universe).orderBy("round").collect()]
+            assert got == models.greedy(edges), (k, cap, seed)
