@@ -80,17 +80,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work.
-
-    A small compressed file (a table of pages, say) can arrive as one
-    partition and leave every core but one idle; such inputs are
-    hash-partitioned to the default parallelism.  Inputs that already have
-    enough partitions are left alone, so a large scan is not shuffled.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, *keys) if keys else df.repartition(want)
