@@ -63,13 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    session names one; only when neither is set, as in a local test session,
-    a private folder is made and registered.
+    session names one.  Only a local-mode session without either, such as a
+    test session, gets a private folder, since there every task shares one
+    disk; a cluster session without a shared folder is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="skulens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -86,13 +86,24 @@ def placeholders(codes: DataFrame, linked_codes: DataFrame, errors: DataFrame) -
 
 
 def restricted_link_file(codes: DataFrame, hits: DataFrame, domains: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
-    """Selected links (status FOUND, with priority) plus one placeholder per code without one."""
-    links = select_links(codes, hits, domains, max_links, strict=True)
-    found = links.select("code", "url", F.lit("FOUND").alias("status"), "priority")
-    ph = placeholders(codes, links.select("code").distinct(), first_errors(hits)).withColumn(
-        "priority", F.lit(None).cast("int")
+    """Selected links (status FOUND, with priority) plus one placeholder per code without one.
+
+    One left join of the codes to their chosen links (at most ``max_links``
+    rows per code) finds both kinds of row, so the link choice is computed
+    once; the first-error table is keyed by code like the join, so adding it
+    moves no more rows.  Columns: code, url, status, priority, first_line_id.
+    """
+    links = select_links(codes, hits, domains, max_links, strict=True).select("code", "url", "priority")
+    rows = codes.select("code", "first_line_id").join(links, "code", "left").join(first_errors(hits), "code", "left")
+    no_link = F.col("url").isNull()
+    failed = F.col("first_error").isNotNull()
+    return rows.select(
+        "code",
+        F.when(~no_link, F.col("url")).when(failed, F.concat(F.lit("ERROR: "), F.col("first_error"))).otherwise("NOT_FOUND").alias("url"),
+        F.when(~no_link, "FOUND").when(failed, "ERROR").otherwise("NOT_FOUND").alias("status"),
+        "priority",
+        "first_line_id",
     )
-    return found.unionByName(ph)
 
 
 def broad_link_file(codes: DataFrame, hits: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def _catalogue_parts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     codes = C.filter_codes(read_table(spark, root, "code_lines"))
     hits = read_table(spark, root, "search_hits")
     domains = site_list(read_table(spark, root, "site_lists"), "search")
-    links = S.restricted_link_file(codes, hits, domains).join(codes, "code")
+    links = S.restricted_link_file(codes, hits, domains)
     products = P.page_products(read_table(spark, root, "web_pages"), read_table(spark, root, "image_sizes"))
     rows = P.join_links_to_pages(links, products)
     kept = rows.filter(I.keep_image_row(F.col("code"), F.col("image")))
@@ -91,13 +91,14 @@ def run_filter_code_file(spark: SparkSession, code_lines: DataFrame, out_dir: st
 def restricted_link_file(spark: SparkSession, root: str) -> DataFrame:
     codes = C.filter_codes(read_table(spark, root, "code_lines"))
     domains = site_list(read_table(spark, root, "site_lists"), "search")
-    return S.restricted_link_file(codes, read_table(spark, root, "search_hits"), domains)
+    return S.restricted_link_file(codes, read_table(spark, root, "search_hits"), domains).drop("first_line_id")
 
 
 def run_restricted_link_file(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write ``code<TAB>url`` lines in code order, then priority."""
     codes = C.filter_codes(read_table(spark, root, "code_lines"))
-    links = restricted_link_file(spark, root).join(codes, "code")
+    domains = site_list(read_table(spark, root, "site_lists"), "search")
+    links = S.restricted_link_file(codes, read_table(spark, root, "search_hits"), domains)
     sinks.write_link_file(links, out_dir, [F.col("first_line_id"), F.col("priority")])
     return links
 

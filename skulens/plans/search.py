@@ -50,14 +50,14 @@ def code_search_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restricted_link_file(spark: SparkSession, root: str) -> DataFrame:
-    return S.restricted_link_file(usable_codes(spark, root), hits(spark, root), search_domains(spark, root))
+    return S.restricted_link_file(usable_codes(spark, root), hits(spark, root), search_domains(spark, root)).drop("first_line_id")
 
 
 def restricted_link_rows(spark: SparkSession, root: str) -> DataFrame:
     """The restricted link file with its row order ``(first_line_id, priority)``."""
     codes = usable_codes(spark, root)
     links = S.restricted_link_file(codes, hits(spark, root), search_domains(spark, root))
-    return links.join(codes, "code").withColumn("pos", F.struct("first_line_id", "priority"))
+    return links.withColumn("pos", F.struct("first_line_id", "priority"))
 
 
 def restricted_link_cover(spark: SparkSession, root: str) -> DataFrame:
