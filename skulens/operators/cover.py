@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skulens.functions import hosts as H
-from skulens.operators.common import bounded_broadcast, checkpoint_root
+from skulens.operators.common import bounded_broadcast, checkpoint_root, with_running_total
 
 # Candidate hosts inspected per pass.
 CANDIDATES_PER_PASS = 256
@@ -172,44 +172,64 @@ def uncovered(links: DataFrame, exclude: DataFrame | None, order_col: str = "pos
 
 
 def approx_greedy_cover(edges: DataFrame, universe: DataFrame, epsilon: float = 0.25) -> DataFrame:
-    """Threshold greedy: a cover with few hosts in O(log_{1+eps} max) levels.
-
-    At threshold ``t`` every host with at least ``t`` uncovered codes is a
-    candidate; each uncovered code goes to its best candidate (most codes,
-    then first position); a candidate keeping at least ``t / (1 + eps)`` codes
-    is chosen, the others wait.  The best candidate always keeps all its
-    codes, so every pass makes progress; when no host reaches ``t``, ``t``
-    shrinks by ``1 + eps``.  Each chosen host covers within ``1 + eps`` of the
-    best possible gain at that time, the usual bound for bucketed greedy.
-    Columns as :func:`greedy_cover`; a level's hosts are ordered by gain.
+    """Bucketed greedy: a cover with few hosts in few passes.
+
+    A level has a ceiling ``t`` at least the largest uncovered count left;
+    every host with at least ``t / (1 + eps)`` uncovered codes is a candidate,
+    each uncovered code goes to its best candidate (most codes, then first
+    position, then host), and a candidate keeping at least ``t / (1 + eps)``
+    codes is chosen.  The best candidate keeps all its codes, so every pass
+    chooses a host.  A level repeats while some host still reaches its floor;
+    then ``t`` drops to the largest count left, so empty levels cost nothing.
+    Every chosen host covers within ``1 + eps`` of the best possible gain at
+    that time, the usual bound for bucketed greedy.
+
+    Chosen hosts stay on the executors, and rounds (pass, then gain, first
+    position, host) and running coverage are numbered without gathering rows.
+    The shrinking edge table and each pass's picks are written as reliable
+    checkpoints, so lineage stays one pass long.  Columns as
+    :func:`greedy_cover`.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     n_universe = universe.count()
     first = edges.groupBy("host").agg(F.min("pos").alias("first_pos")).checkpoint()
     remaining = edges.select("host", "code").checkpoint()
-    picks: list[tuple[str, int]] = []
-    top = remaining.groupBy("host").count().agg(F.max("count")).collect()[0][0]
-    t = float(top or 0)
-    while t > 0:
-        counts = remaining.groupBy("host").agg(F.count(F.lit(1)).alias("n")).join(first, "host")
-        cands = counts.filter(F.col("n") >= t)
+    picks: list[DataFrame] = []
+    t = None
+    step = 0
+    while True:
+        counts = remaining.groupBy("host").agg(F.count(F.lit(1)).alias("n")).join(first, "host").cache()
+        top = counts.agg(F.max("n")).first()[0]
+        if not top:
+            counts.unpersist()
+            break
+        if t is None or top < t / (1 + epsilon):
+            t = float(top)
+        floor = t / (1 + epsilon)
         best = (
-            remaining.join(cands, "host")
+            remaining.join(counts.filter(F.col("n") >= floor), "host")
             .groupBy("code")
             .agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("first_pos"), F.col("host"))).alias("b"))
             .select("code", F.col("b.host").alias("host"))
+            .cache()
         )
-        gains = best.groupBy("host").agg(F.count(F.lit(1)).alias("gain")).join(first, "host")
-        chosen = gains.filter(F.col("gain") >= t / (1 + epsilon))
-        rows = chosen.orderBy(F.col("gain").desc(), F.col("first_pos").asc()).collect()
-        if not rows:
-            if t <= 1:
-                break
-            t = max(1.0, t / (1 + epsilon))
-            continue
-        picks.extend((r["host"], int(r["gain"])) for r in rows)
-        chosen_hosts = spark.createDataFrame([(r["host"],) for r in rows], "host string")
-        covered = best.join(F.broadcast(chosen_hosts), "host").select("code")
+        gains = best.groupBy("host").agg(F.count(F.lit(1)).alias("new_codes")).join(first, "host")
+        chosen = gains.filter(F.col("new_codes") >= floor).withColumn("pass", F.lit(step))
+        step += 1
+        chosen = chosen.checkpoint()
+        covered = best.join(chosen.select("host"), "host").select("code")
         remaining = remaining.join(covered, "code", "left_anti").checkpoint()
-    return _rounds_frame(spark, picks, n_universe)
+        best.unpersist()
+        counts.unpersist()
+        picks.append(chosen)
+    if not picks:
+        return spark.createDataFrame([], "round int, host string, new_codes bigint, covered bigint, universe bigint")
+    chosen_all = picks[0]
+    for p in picks[1:]:
+        chosen_all = chosen_all.unionByName(p)
+    order = [F.col("pass"), F.col("new_codes").desc(), F.col("first_pos"), F.col("host")]
+    numbered = with_running_total(chosen_all, order, "new_codes", "round", "covered")
+    return numbered.select(
+        "round", "host", F.col("new_codes").cast("bigint"), "covered", F.lit(n_universe).cast("bigint").alias("universe")
+    )
