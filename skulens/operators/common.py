@@ -63,19 +63,24 @@ def with_running_total(
     df: DataFrame, order: Sequence[Column], value: str, position: str = "position", total: str = "total"
 ) -> DataFrame:
     """Add the 1-based place of each row in a total order and the running sum
-    of ``value`` up to and including it, without gathering rows in one task.
+    of ``value`` up to and including it (null values count as 0), without
+    gathering rows in one task.
 
     Rows are range-partitioned on ``order``; each range is numbered and summed
     on its own, and a range's offsets (rows and sum of earlier ranges) come
     from a table with one row per range.
     """
     n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(n_parts, *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_x", F.coalesce(F.col(value), F.lit(0)))
+    )
     w = Window.partitionBy("_pid").orderBy(*order)
     local = ranged.withColumn("_i", F.row_number().over(w)).withColumn(
-        "_s", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "_s", F.sum("_x").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_v"))
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum("_x").alias("_v"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_pid",
@@ -85,7 +90,7 @@ def with_running_total(
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn(position, (F.col("_on") + F.col("_i")).cast("int")).withColumn(
         total, (F.col("_ov") + F.col("_s")).cast("bigint")
-    ).drop("_pid", "_i", "_s", "_on", "_ov")
+    ).drop("_pid", "_x", "_i", "_s", "_on", "_ov")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
