@@ -117,3 +117,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read
+    it back: one job, the lineage is cut, and the table survives the loss of
+    any executor.  Returns the table and its path."""
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a table that :func:`materialize` wrote earlier in the same job."""
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hp, True)

@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skulens.functions import hosts as H
-from skulens.operators.common import bounded_broadcast, checkpoint_root, with_running_total
+from skulens.operators.common import bounded_broadcast, checkpoint_root, drop_scratch, materialize, with_running_total
 
 # Candidate hosts inspected per pass.
 CANDIDATES_PER_PASS = 256
 # Most code rows (codes carried by two or more candidates) brought to the
 # driver in one pass; beyond it the pass uses the disjoint-prefix rule.
 SHARED_MAX_ROWS = 500_000
-# Passes between reliable checkpoints of the uncovered edges.
-CHECKPOINT_EVERY = 4
 
 
 def cover_edges(links: DataFrame, exclude: DataFrame | None, order_col: str = "pos") -> tuple[DataFrame, DataFrame]:
@@ -58,16 +56,18 @@ def greedy_cover(edges: DataFrame, universe: DataFrame, max_rounds: int | None =
     to the longest prefix of pairwise disjoint hosts).  A replayed pick is
     only accepted while it still ranks above the (K+1)-th host's original key:
     counts only fall, so no host outside the top ``K`` can overtake it.  The
-    edges left uncovered are cached, with a reliable checkpoint every few
-    passes to bound the lineage.
+    edges, the hosts' first positions and, after each pass, the edges left
+    uncovered are written as tables in the shared checkpoint folder (one job
+    each, lineage one pass long, safe against executor loss); a pass's table
+    is deleted once the next one is written.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     n_universe = universe.count()
-    first = edges.groupBy("host").agg(F.min("pos").alias("first_pos")).checkpoint()
-    remaining = edges.select("host", "code").checkpoint()
+    stored, edges_path = materialize(edges.select("host", "code", "pos"), "cover-edges")
+    first, first_path = materialize(stored.groupBy("host").agg(F.min("pos").alias("first_pos")), "cover-first")
+    remaining, remaining_path = stored.select("host", "code"), None
     picks: list[tuple[str, int]] = []
-    passes = 0
     while max_rounds is None or len(picks) < max_rounds:
         counts = remaining.groupBy("host").agg(F.count(F.lit(1)).alias("n")).join(first, "host")
         ranked = counts.orderBy(F.col("n").desc(), F.col("first_pos").asc(), F.col("host").asc())
@@ -82,12 +82,13 @@ def greedy_cover(edges: DataFrame, universe: DataFrame, max_rounds: int | None =
         picks.extend(chosen)
         chosen_df = spark.createDataFrame([(h,) for h, _ in chosen], "host string")
         covered = remaining.join(F.broadcast(chosen_df), "host").select("code").distinct()
-        previous = remaining
-        remaining = remaining.join(covered, "code", "left_anti")
-        passes += 1
-        remaining = remaining.checkpoint() if passes % CHECKPOINT_EVERY == 0 else remaining.cache()
-        remaining.count()
-        previous.unpersist()
+        remaining, previous_path = remaining.join(covered, "code", "left_anti"), remaining_path
+        remaining, remaining_path = materialize(remaining, "cover-remaining")
+        if previous_path:
+            drop_scratch(spark, previous_path)
+    for path in (edges_path, first_path, remaining_path):
+        if path:
+            drop_scratch(spark, path)
     return _rounds_frame(spark, picks, n_universe)
 
 
@@ -186,15 +187,17 @@ def approx_greedy_cover(edges: DataFrame, universe: DataFrame, epsilon: float =
 
     Chosen hosts stay on the executors, and rounds (pass, then gain, first
     position, host) and running coverage are numbered without gathering rows.
-    The shrinking edge table and each pass's picks are written as reliable
-    checkpoints, so lineage stays one pass long.  Columns as
-    :func:`greedy_cover`.
+    The edges, the shrinking uncovered edges and each pass's picks are written
+    as tables in the shared checkpoint folder, so lineage stays one pass long;
+    a pass's uncovered edges are deleted once the next pass is written.
+    Columns as :func:`greedy_cover`.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     n_universe = universe.count()
-    first = edges.groupBy("host").agg(F.min("pos").alias("first_pos")).checkpoint()
-    remaining = edges.select("host", "code").checkpoint()
+    stored, edges_path = materialize(edges.select("host", "code", "pos"), "approx-cover-edges")
+    first, first_path = materialize(stored.groupBy("host").agg(F.min("pos").alias("first_pos")), "approx-cover-first")
+    remaining, remaining_path = stored.select("host", "code"), None
     picks: list[DataFrame] = []
     t = None
     step = 0
@@ -217,12 +220,18 @@ def approx_greedy_cover(edges: DataFrame, universe: DataFrame, epsilon: float =
         gains = best.groupBy("host").agg(F.count(F.lit(1)).alias("new_codes")).join(first, "host")
         chosen = gains.filter(F.col("new_codes") >= floor).withColumn("pass", F.lit(step))
         step += 1
-        chosen = chosen.checkpoint()
+        chosen, _ = materialize(chosen, "approx-cover-picks")
         covered = best.join(chosen.select("host"), "host").select("code")
-        remaining = remaining.join(covered, "code", "left_anti").checkpoint()
+        remaining, previous_path = remaining.join(covered, "code", "left_anti"), remaining_path
+        remaining, remaining_path = materialize(remaining, "approx-cover-remaining")
+        if previous_path:
+            drop_scratch(spark, previous_path)
         best.unpersist()
         counts.unpersist()
         picks.append(chosen)
+    for path in (remaining_path, first_path, edges_path):
+        if path:
+            drop_scratch(spark, path)
     if not picks:
         return spark.createDataFrame([], "round int, host string, new_codes bigint, covered bigint, universe bigint")
     chosen_all = picks[0]
