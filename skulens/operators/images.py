@@ -130,7 +130,10 @@ def nested_output_audit(docs: DataFrame) -> DataFrame:
     counts = parsed_docs(docs).agg(
         F.count(F.lit(1)).alias("docs"), F.count_if(~F.col("ok")).alias("bad_docs")
     )
-    return _finish_summary(counts.crossJoin(_summary(image_doc_items(docs))), ["docs", "bad_docs"])
+    # Both sides are single rows; stacking them and summing each column gives one row.
+    both = counts.unionByName(_summary(image_doc_items(docs)), allowMissingColumns=True)
+    cols = ["docs", "bad_docs", "entries", "unique_skus", "images"]
+    return _finish_summary(both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in cols]), ["docs", "bad_docs"])
 
 
 def bad_documents(docs: DataFrame) -> DataFrame:

@@ -157,10 +157,8 @@ def approx_host_counts(parsed: DataFrame, share: float = 0.01, counters: int = 4
     )
     summaries = hosts.mapInPandas(_misra_gries(counters), "host string, n long")
     est = summaries.groupBy("host").agg(F.sum("n").alias("est_hits"))
-    total = hosts.agg(F.count(F.lit(1)).alias("total"))
-    return est.crossJoin(F.broadcast(total)).filter(F.col("est_hits") >= F.col("total") * (share / 2)).select(
-        "host", F.col("est_hits").cast("bigint")
-    )
+    total = hosts.count()
+    return est.filter(F.col("est_hits") >= F.lit(total * (share / 2))).select("host", F.col("est_hits").cast("bigint"))
 
 
 def approx_codes_per_host(parsed: DataFrame, lg_k: int = 12) -> DataFrame:
