@@ -175,3 +175,34 @@ select code, min(line_id)::bigint as first_line_id,
 from p where code not in (select code from e)
 group by code
 """
+
+# First rounds of the greedy host cover, unrolled one common table expression
+# per round (ties: smaller first position, then host name).
+def _cover_rounds_sql(k: int) -> str:
+    parts = [
+        f"ex as (select distinct domain from site_lists where list_name = 'exclude')",
+        f"u as (select count(distinct code) as n from ({PARSED_LINKS_SQL}) p where parts = 2)",
+        f"e0 as (select cover_host as host, code, min(line_id) as pos from ({_HTTP_HOSTS_SQL}) t"
+        f" where cover_host not in (select domain from ex) group by 1, 2)",
+        "f as (select host, min(pos) as fp from e0 group by host)",
+    ]
+    for r in range(1, k + 1):
+        parts.append(
+            f"p{r} as (select e.host, count(*) as n from e{r - 1} e join f using (host)"
+            f" group by e.host, f.fp order by n desc, f.fp, e.host limit 1)"
+        )
+        parts.append(
+            f"e{r} as (select * from e{r - 1} where code not in"
+            f" (select code from e{r - 1} where host in (select host from p{r})))"
+        )
+    picks = " union all ".join(f"select {r} as round, host, n from p{r}" for r in range(1, k + 1))
+    return (
+        "with " + ",\n".join(parts) + f",\npicks as ({picks})\n"
+        "select round::int as round, host, picks.n::bigint as new_codes,\n"
+        "       (sum(picks.n) over (order by round))::bigint as covered, u.n::bigint as universe,\n"
+        "       (sum(picks.n) over (order by round))::double / u.n as share\n"
+        "from picks, u"
+    )
+
+
+MAX_COVERAGE_HOSTS_SQL = _cover_rounds_sql(MAX_COVERAGE_BUDGET)
