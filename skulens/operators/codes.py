@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from skulens.functions.text import clean, count_char, letters_only, strip
+from skulens.operators.common import bounded_broadcast
 
 MIN_CODE_LENGTH = 6
 
@@ -85,13 +86,29 @@ def code_sample(codes: DataFrame, n: int = 10) -> DataFrame:
     return top.select(w.cast("int").alias("position"), "code", F.length("code").cast("int").alias("length"))
 
 
+# Largest domain list expanded inside each code row; a longer list is paired
+# with the codes by a broadcast join instead.
+MAX_INLINE_DOMAINS = 10_000
+
+
 def plan_searches(codes: DataFrame, domains: DataFrame) -> DataFrame:
     """Every (code, search domain) pair with the query ``site:<domain> <code>``.
 
-    ``domains`` is a short, size-checked list; it is broadcast so each code
-    partition pairs with it locally.
+    A search domain list is short: after a size check its rows are written
+    into the plan as literals and each code row expands into its queries with
+    one ``explode``, so there is no join and no shuffle.  A list above
+    :data:`MAX_INLINE_DOMAINS` is broadcast-joined instead when it passes the
+    broadcast size check, and planned by Spark otherwise.
     """
-    return codes.join(F.broadcast(domains.select("domain", "priority")), how="cross").select(
+    listed = domains.select("domain", F.col("priority").cast("int").alias("priority"))
+    few = listed.limit(MAX_INLINE_DOMAINS + 1).collect()
+    if len(few) <= MAX_INLINE_DOMAINS:
+        entries = F.array(*[F.struct(F.lit(r["domain"]).alias("domain"), F.lit(r["priority"]).cast("int").alias("priority"))
+                            for r in few]) if few else F.array().cast("array<struct<domain:string,priority:int>>")
+        paired = codes.select("code", F.explode(entries).alias("_d")).select("code", "_d.domain", "_d.priority")
+    else:
+        paired = codes.select("code").crossJoin(bounded_broadcast(listed))
+    return paired.select(
         "code",
         "domain",
         F.col("priority").cast("int").alias("priority"),

@@ -22,7 +22,7 @@ from skulens.operators import codes as C
 from skulens.operators import images as I
 from skulens.operators import links as L
 from skulens.operators import pages as P
-from skulens.operators.common import scratch_path
+from skulens.operators.common import bounded_broadcast, scratch_path
 from skulens.sources.docs import image_doc_items
 from skulens.sources.lines import parse_link_lines
 from skulens.sources.tables import read_table, site_list, table_path
@@ -157,7 +157,7 @@ def start_missing_sites(
     """Per code: first http line, its distinct gap hosts, whether one is a
     must-have host.  A code gaining a must-have link is deleted from the table."""
     log = ChangeLog(spark, os.path.join(out_dir, "missing"), ["code"], _schema(spark, _MISSING_SCHEMA))
-    musts = F.broadcast(must_have.select(F.col("domain").alias("host")).distinct().withColumn("must", F.lit(True)))
+    musts = bounded_broadcast(must_have.select(F.col("domain").alias("host")).distinct().withColumn("must", F.lit(True)))
     links = L.http_links(parse_link_lines(link_lines)).select("code", "line_id", H.gap_host(F.col("net")).alias("host"))
     flagged = links.join(musts, "host", "left").withColumn("must", F.coalesce("must", F.lit(False)))
     per_code = flagged.groupBy("code").agg(
@@ -228,7 +228,7 @@ def start_select_links(
 ) -> StreamingQuery:
     """Best result per (code, domain) so far (rank, then fetched_at, then href)."""
     log = ChangeLog(spark, os.path.join(out_dir, "choices"), ["code", "domain"], _schema(spark, _CHOICE_SCHEMA))
-    d = F.broadcast(domains.select("domain", F.col("priority").cast("int").alias("priority"), H.strip_www(F.col("domain")).alias("_dn")))
+    d = bounded_broadcast(domains.select("domain", F.col("priority").cast("int").alias("priority"), H.strip_www(F.col("domain")).alias("_dn")))
     cand = hits.filter(F.col("href").startswith("http")).join(d, F.col("site") == F.col("domain"))
     cand = cand.filter(H.strip_www(H.netloc(F.col("href"))) == F.col("_dn"))
     if strict:
