@@ -115,3 +115,37 @@ SHARED_IMAGE_URLS_SQL = f"""
 select url, list_sort(list(distinct upper(sku))) as skus, count(distinct upper(sku))::bigint as n
 from ({CLEAN_IMAGES_SQL}) c group by url having count(distinct upper(sku)) >= 2
 """
+
+# Items of nested documents whose body is a JSON array: object-ness, the sku
+# when it is a JSON string, and the size of images when it is an array.
+_DOC_ITEMS_SQL = """
+with d as (select doc_id, body::json as j from image_docs where json_valid(body) and json_type(body::json) = 'ARRAY'),
+it as (select doc_id, unnest(json_extract(j, '$[*]')) as item from d)
+select doc_id, json_type(item) = 'OBJECT' as is_object,
+       case when json_type(item) = 'OBJECT' and json_type(item, '$.sku') = 'VARCHAR'
+            then json_extract_string(item, '$.sku') end as sku,
+       case when json_type(item) = 'OBJECT' and json_type(item, '$.images') = 'ARRAY'
+            then json_array_length(item, '$.images') end as n_images
+from it
+"""
+
+# Averages print as Python's one-decimal format does (correctly rounded).
+_SUMMARY_COLUMNS_SQL = """
+       count(*)::bigint as entries, count(distinct sku)::bigint as unique_skus,
+       coalesce(sum(case when sku is not null then n_images end), 0)::bigint as images,
+       case when count(distinct sku) > 0
+            then printf('%.1f', coalesce(sum(case when sku is not null then n_images end), 0)::double
+                                / count(distinct sku))::double
+            else 0.0 end as avg_images,
+       (count(*) - count(distinct sku))::bigint as duplicates
+"""
+
+IMAGE_SUMMARY_SQL = f"select {_SUMMARY_COLUMNS_SQL} from ({_DOC_ITEMS_SQL}) k"
+
+NESTED_OUTPUT_AUDIT_SQL = f"""
+with docs as (select count(*)::bigint as docs,
+                     count(*) filter (where not (json_valid(body) and json_type(body::json) = 'ARRAY'))::bigint as bad_docs
+              from image_docs),
+s as (select {_SUMMARY_COLUMNS_SQL} from ({_DOC_ITEMS_SQL}) k)
+select docs.docs, docs.bad_docs, s.* from docs, s
+"""
