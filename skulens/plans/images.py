@@ -149,3 +149,26 @@ with docs as (select count(*)::bigint as docs,
 s as (select {_SUMMARY_COLUMNS_SQL} from ({_DOC_ITEMS_SQL}) k)
 select docs.docs, docs.bad_docs, s.* from docs, s
 """
+
+# Product table merged from all documents: per upper-cased code, distinct
+# non-empty image URLs by first appearance (document, item, position) and the
+# number of documents that add one.
+UPSERT_PRODUCT_IMAGES_SQL = """
+with d as (select doc_id, body::json as j from image_docs where json_valid(body) and json_type(body::json) = 'ARRAY'),
+ix as (select doc_id, j, unnest(range(json_array_length(j)::bigint)) as item_index from d),
+it as (select doc_id, item_index, json_extract(j, '$[' || item_index || ']') as item from ix),
+ok as (select doc_id, item_index, upper(json_extract_string(item, '$.sku')) as sku, item from it
+       where json_type(item) = 'OBJECT' and json_type(item, '$.sku') = 'VARCHAR'
+         and json_type(item, '$.images') = 'ARRAY'
+         and coalesce(list_bool_and(list_transform(json_extract(item, '$.images[*]'),
+                                                   lambda x: json_type(x) in ('VARCHAR', 'NULL'))), true)),
+gx as (select doc_id, item_index, sku, item, unnest(range(json_array_length(item, '$.images')::bigint)) as img_index
+       from ok),
+e as (select sku, doc_id, item_index, img_index,
+             json_extract_string(item, '$.images[' || img_index || ']') as url from gx),
+kept as (select * from e where url is not null and url <> ''),
+f as (select sku, url, min(struct_pack(d := doc_id, i := item_index, g := img_index)) as o from kept group by sku, url),
+imgs as (select sku, list(url order by o) as images from f group by sku),
+dc as (select sku, count(distinct doc_id)::bigint as documents from kept group by sku)
+select imgs.sku, imgs.images, dc.documents from imgs join dc using (sku)
+"""
