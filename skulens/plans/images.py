@@ -172,3 +172,32 @@ imgs as (select sku, list(url order by o) as images from f group by sku),
 dc as (select sku, count(distinct doc_id)::bigint as documents from kept group by sku)
 select imgs.sku, imgs.images, dc.documents from imgs join dc using (sku)
 """
+
+# Kept image-row lines exactly as stored.
+CLEAN_IMAGE_FILE_SQL = f"""
+select line_id, line from image_lines where line_id in (select line_id from ({CLEAN_IMAGES_SQL}) k)
+"""
+
+# Kept lines grouped per upper-cased code, images in order of first line.
+NEST_IMAGE_FILE_SQL = f"""
+with k as (select upper(sku) as sku, url, min(line_id) as f from ({CLEAN_IMAGES_SQL}) c group by 1, 2)
+select sku, list(url order by f) as images from k group by sku
+"""
+
+# One row per item of each document with an array root.
+IMAGE_DOC_ITEMS_SQL = """
+with d as (select doc_id, body::json as j from image_docs where json_valid(body) and json_type(body::json) = 'ARRAY'),
+ix as (select doc_id, j, unnest(range(json_array_length(j)::bigint)) as item_index from d),
+it as (select doc_id, item_index, json_extract(j, '$[' || item_index || ']') as item from ix),
+t as (select doc_id, item_index, item, json_type(item) = 'OBJECT' as is_object,
+             case when json_type(item) = 'OBJECT' then json_type(item, '$.images') end as kind
+      from it)
+select doc_id, item_index::int as item_index, is_object,
+       case when is_object and json_type(item, '$.sku') = 'VARCHAR' then json_extract_string(item, '$.sku') end as sku,
+       case when kind = 'ARRAY' and coalesce(list_bool_and(list_transform(json_extract(item, '$.images[*]'),
+                                                         lambda x: json_type(x) in ('VARCHAR', 'NULL'))), true)
+            then json_extract_string(item, '$.images[*]') end as images,
+       case when kind is null then 'missing' when kind = 'ARRAY' then 'list' when kind = 'VARCHAR' then 'string'
+            else 'other' end as images_kind
+from t
+"""
