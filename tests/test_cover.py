@@ -44,6 +44,7 @@ def test_ties_go_to_first_seen_and_budget(spark):
 
 
 def test_cover_edges_exclusion_and_uncovered(spark):
+    # Made-up links; the user:pw pair is an invented example of user info in a URL.
     links = spark.createDataFrame(
         [("A1", "https://www.big.example/a", 1), ("A1", "https://shop.example/a", 2), ("B2", "https://big.example/b", 3),
          ("C3", "NOT_FOUND", 4), ("D4", "https://www.big.example/d", 5), ("E5", "http://user:pw@host.example/", 6)],

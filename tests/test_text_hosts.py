@@ -77,7 +77,8 @@ def test_boundary_and_clean_match_python(spark, pairs):
         assert r["ct"] == models.clean(t)
 
 
-# Link URLs with every oddity the host rules must survive (invented hosts).
+# Link URLs with every oddity the host rules must survive (invented hosts; the
+# user:pw user info is made up for the test).
 URLS = [
     "https://www.a.example/p/1", "http://a.example/x", "HTTP://A.EXAMPLE/x", "https://A.Example:8080/p",
     "http://user:pw@b.example/p", "http:///x", "https://c_d.example/p q|r", "http://[bad", "//e.example/p",
