@@ -71,3 +71,14 @@ def test_restricted_link_file_on_built_tables(spark):
         ("EF-9999", "ERROR: timeout", "ERROR", None),
         ("GH-0001", "https://shop.example/g/gh-0001", "FOUND", 1),
     ], key=str)
+
+
+def test_hero_yield_by_site_on_built_tables(spark):
+    from skulens.plans import pages
+
+    root = tempfile.mkdtemp(prefix="skulens-catalogue-")
+    _write_tables(spark, root)
+    got = sorted(tuple(r) for r in pages.hero_yield_by_site(spark, root).collect())
+    # shop.example: three chosen links, all with a page; GH-0001's latest page has
+    # no image and CD-5678's share image is a logo without the code.
+    assert got == [("shop.example", 1, 3, 3, 2, 1), ("www.store.test", 2, 1, 1, 1, 1)]
