@@ -155,8 +155,24 @@ def codes_never_searched(codes: DataFrame, hits: DataFrame) -> DataFrame:
     return codes.join(searched, "code", "left_anti").select("code", "first_line_id")
 
 
-def code_search_status(codes: DataFrame, hits: DataFrame, domains: DataFrame) -> DataFrame:
-    """Per usable code: results, errors, sites searched, links chosen, broad matches."""
+def link_candidate(strict: bool = True):
+    """A result that can be chosen for its own search site: href starting with
+    'http', on the site's host once one leading 'www.' is ignored, and
+    (strict) the code as a whole word in the lower-cased href."""
+    cond = F.col("href").startswith("http") & (H.strip_www(H.netloc(F.col("href"))) == H.strip_www(F.col("site")))
+    if strict:
+        cond = cond & contains_word(F.lower("href"), F.lower("code"))
+    return F.coalesce(cond, F.lit(False))
+
+
+def code_search_status(codes: DataFrame, hits: DataFrame, domains: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
+    """Per usable code: results, errors, sites searched, links chosen, broad matches.
+
+    One aggregate per (code, site) over a single scan of the results gives
+    the counts and whether the site has a result that the link choice would
+    take; a code's chosen links are then ``min(max_links, listed entries with
+    such a result)``, the number :func:`select_links` keeps.
+    """
     is_ok = F.col("error").isNull()
     per_site = hits.groupBy("code", "site").agg(
         F.count_if(is_ok).alias("results"),
@@ -164,15 +180,20 @@ def code_search_status(codes: DataFrame, hits: DataFrame, domains: DataFrame) ->
         F.count_if(
             is_ok & F.col("site").isNull() & broad_match(F.col("code"), F.col("href"), F.col("title"), F.col("snippet"))
         ).alias("broad"),
+        F.max(link_candidate(strict=True)).alias("_pickable"),
+    )
+    entries = bounded_broadcast(domains.groupBy(F.col("domain").alias("site")).agg(F.count(F.lit(1)).alias("_entries")))
+    listed = per_site.join(entries, "site", "left").withColumn(
+        "_links", F.when(F.col("_pickable"), F.coalesce("_entries", F.lit(0))).otherwise(F.lit(0))
     )
-    per_code = per_site.groupBy("code").agg(
+    per_code = listed.groupBy("code").agg(
         F.sum("results").alias("results"),
         F.sum("errors").alias("errors"),
         F.count("site").alias("sites_searched"),
         F.sum("broad").alias("broad_matches"),
+        F.least(F.sum("_links"), F.lit(max_links)).alias("links"),
     )
-    links = select_links(codes, hits, domains).groupBy("code").agg(F.count(F.lit(1)).alias("links"))
-    out = codes.join(per_code, "code", "left").join(links, "code", "left")
+    out = codes.join(per_code, "code", "left")
     return out.select(
         "code",
         F.col("first_line_id").cast("bigint"),
