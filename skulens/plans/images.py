@@ -119,7 +119,7 @@ from ({CLEAN_IMAGES_SQL}) c group by url having count(distinct upper(sku)) >= 2
 # Items of nested documents whose body is a JSON array: object-ness, the sku
 # when it is a JSON string, and the size of images when it is an array.
 _DOC_ITEMS_SQL = """
-with d as (select doc_id, body::json as j from image_docs where json_valid(body) and json_type(body::json) = 'ARRAY'),
+with d as (select doc_id, try_cast(body as json) as j from image_docs where json_type(try_cast(body as json)) = 'ARRAY'),
 it as (select doc_id, unnest(json_extract(j, '$[*]')) as item from d)
 select doc_id, json_type(item) = 'OBJECT' as is_object,
        case when json_type(item) = 'OBJECT' and json_type(item, '$.sku') = 'VARCHAR'
@@ -144,7 +144,7 @@ IMAGE_SUMMARY_SQL = f"select {_SUMMARY_COLUMNS_SQL} from ({_DOC_ITEMS_SQL}) k"
 
 NESTED_OUTPUT_AUDIT_SQL = f"""
 with docs as (select count(*)::bigint as docs,
-                     count(*) filter (where not (json_valid(body) and json_type(body::json) = 'ARRAY'))::bigint as bad_docs
+                     count(*) filter (where coalesce(json_type(try_cast(body as json)) <> 'ARRAY', true))::bigint as bad_docs
               from image_docs),
 s as (select {_SUMMARY_COLUMNS_SQL} from ({_DOC_ITEMS_SQL}) k)
 select docs.docs, docs.bad_docs, s.* from docs, s
@@ -154,7 +154,7 @@ select docs.docs, docs.bad_docs, s.* from docs, s
 # non-empty image URLs by first appearance (document, item, position) and the
 # number of documents that add one.
 UPSERT_PRODUCT_IMAGES_SQL = """
-with d as (select doc_id, body::json as j from image_docs where json_valid(body) and json_type(body::json) = 'ARRAY'),
+with d as (select doc_id, try_cast(body as json) as j from image_docs where json_type(try_cast(body as json)) = 'ARRAY'),
 ix as (select doc_id, j, unnest(range(json_array_length(j)::bigint)) as item_index from d),
 it as (select doc_id, item_index, json_extract(j, '$[' || item_index || ']') as item from ix),
 ok as (select doc_id, item_index, upper(json_extract_string(item, '$.sku')) as sku, item from it
@@ -186,7 +186,7 @@ select sku, list(url order by f) as images from k group by sku
 
 # One row per item of each document with an array root.
 IMAGE_DOC_ITEMS_SQL = """
-with d as (select doc_id, body::json as j from image_docs where json_valid(body) and json_type(body::json) = 'ARRAY'),
+with d as (select doc_id, try_cast(body as json) as j from image_docs where json_type(try_cast(body as json)) = 'ARRAY'),
 ix as (select doc_id, j, unnest(range(json_array_length(j)::bigint)) as item_index from d),
 it as (select doc_id, item_index, json_extract(j, '$[' || item_index || ']') as item from ix),
 t as (select doc_id, item_index, item, json_type(item) = 'OBJECT' as is_object,
