@@ -82,3 +82,26 @@ def test_hero_yield_by_site_on_built_tables(spark):
     # shop.example: three chosen links, all with a page; GH-0001's latest page has
     # no image and CD-5678's share image is a logo without the code.
     assert got == [("shop.example", 1, 3, 3, 2, 1), ("www.store.test", 2, 1, 1, 1, 1)]
+
+
+def test_image_rows_on_built_tables(spark):
+    from skulens.plans import pages
+
+    root = tempfile.mkdtemp(prefix="skulens-catalogue-")
+    _write_tables(spark, root)
+    lines = [
+        (1, "l.txt", 1, "AB-1234\thttps://store.test/item/AB-1234.html", T0),
+        (2, "l.txt", 2, "CD-5678\tNOT_FOUND", T0),
+        (3, "l.txt", 3, "line without a tab", T0),
+        (4, "l.txt", 4, "GH-0001\thttps://shop.example/g/gh-0001\r", T0),
+    ]
+    spark.createDataFrame(lines, "line_id bigint, src_file string, line_no bigint, line string, arrived_at timestamp") \
+        .write.parquet(os.path.join(root, "link_lines.parquet"))
+    got = sorted(tuple(r) for r in pages.image_rows(spark, root).collect())
+    # The placeholder gets blanks, the line without a tab gives no row, and the
+    # latest fetch of the GH-0001 page has a name but no image.
+    assert got == [
+        (1, "AB-1234", "Item", "https://store.test/i/ab-1234-l.jpg"),
+        (2, "CD-5678", "", ""),
+        (4, "GH-0001", "Item", ""),
+    ]
