@@ -17,7 +17,6 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
 
@@ -28,35 +27,38 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add the 1-based place of each row in a total order, without one task.
+def _stored_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows cut into sorted ranges of a total order, with the range's number
+    ``_pid`` and the place ``_idx`` in it (from 1).
 
-    Rows are range-partitioned and sorted; each row's index inside its
-    partition comes from ``monotonically_increasing_id`` (consecutive within a
-    partition and stable on retry, since the sort is total), and a partition's
-    offset is the number of rows in earlier partitions, taken from a table with
-    one row per partition.  ``order`` must be a total order.
+    The ranges are stored once in the shared checkpoint folder: what is counted
+    per range and the rows themselves must come from the same cut, and sampling
+    the bounds a second time could give another.
     """
-    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    tagged = (
-        df.repartitionByRange(n_parts, *order)
+    ranged = (
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _ROW_BITS))
-        .withColumn("_idx", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1))
-    )
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
+        .withColumn("_idx", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1) + 1)
+        .drop("_mid")
     )
-    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_off") + F.col("_idx") + 1).cast("int")
+    return materialize(ranged, "ranges")[0]
+
+
+def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add the 1-based place of each row in a total order, without one task: the
+    place in the row's range plus the number of rows in earlier ranges, which
+    comes from a table with one row for each range.  ``order`` must be a total
+    order."""
+    ranges = _stored_ranges(df, order)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranges.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+        .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     )
-    return out.drop("_mid", "_pid", "_idx", "_off")
+    out = ranges.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_idx"))
+    return out.drop("_pid", "_idx", "_off")
 
 
 def with_running_total(
@@ -64,33 +66,24 @@ def with_running_total(
 ) -> DataFrame:
     """Add the 1-based place of each row in a total order and the running sum
     of ``value`` up to and including it (null values count as 0), without
-    gathering rows in one task.
-
-    Rows are range-partitioned on ``order``; each range is numbered and summed
-    on its own, and a range's offsets (rows and sum of earlier ranges) come
-    from a table with one row per range.
-    """
-    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (
-        df.repartitionByRange(n_parts, *order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_x", F.coalesce(F.col(value), F.lit(0)))
-    )
-    w = Window.partitionBy("_pid").orderBy(*order)
-    local = ranged.withColumn("_i", F.row_number().over(w)).withColumn(
-        "_s", F.sum("_x").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum("_x").alias("_v"))
+    gathering rows in one task: each range is summed on its own, and its
+    offsets (rows and sum of earlier ranges) come from a table with one row for
+    each range."""
+    ranges = _stored_ranges(df, order).withColumn("_x", F.coalesce(F.col(value), F.lit(0)))
+    w = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_v").over(before), F.lit(0)).alias("_ov"),
+    offsets = (
+        ranges.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum("_x").alias("_v"))
+        .select(
+            "_pid",
+            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_on"),
+            F.coalesce(F.sum("_v").over(before), F.lit(0)).alias("_ov"),
+        )
     )
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(position, (F.col("_on") + F.col("_i")).cast("int")).withColumn(
+    out = ranges.withColumn("_s", F.sum("_x").over(w)).join(F.broadcast(offsets), "_pid")
+    return out.withColumn(position, F.col("_on") + F.col("_idx")).withColumn(
         total, (F.col("_ov") + F.col("_s")).cast("bigint")
-    ).drop("_pid", "_x", "_i", "_s", "_on", "_ov")
+    ).drop("_pid", "_idx", "_x", "_s", "_on", "_ov")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -240,5 +240,5 @@ def approx_greedy_cover(edges: DataFrame, universe: DataFrame, epsilon: float =
     order = [F.col("pass"), F.col("new_codes").desc(), F.col("first_pos"), F.col("host")]
     numbered = with_running_total(chosen_all, order, "new_codes", "round", "covered")
     return numbered.select(
-        "round", "host", F.col("new_codes").cast("bigint"), "covered", F.lit(n_universe).cast("bigint").alias("universe")
+        F.col("round").cast("int"), "host", F.col("new_codes").cast("bigint"), "covered", F.lit(n_universe).cast("bigint").alias("universe")
     )

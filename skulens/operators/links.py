@@ -52,7 +52,7 @@ def count_sites(parsed: DataFrame) -> DataFrame:
 def position_hosts(counts: DataFrame) -> DataFrame:
     """Adds ``position``: by hits descending, then first_line_id."""
     ranked = with_global_position(counts, [F.col("hits").desc(), F.col("first_line_id").asc()])
-    return ranked.select("host", F.col("hits").cast("bigint"), F.col("first_line_id").cast("bigint"), "position")
+    return ranked.select("host", F.col("hits").cast("bigint"), F.col("first_line_id").cast("bigint"), F.col("position").cast("int"))
 
 
 def _gap_edges(parsed: DataFrame, must_have: DataFrame) -> DataFrame:
