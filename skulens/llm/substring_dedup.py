@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skulens.llm.words import Words, chunks, list_array, sequence_hashes, split_words
+from skulens.llm.words import Words, chunks, list_array, mix, sequence_hashes, split_words
 from skulens.operators.common import materialize
 from skulens.sources.tables import table_path
 
@@ -51,6 +52,20 @@ def _list_anchors(size: int):
     return run
 
 
+def _in_own_list(words: Words, values: np.ndarray, lists: pa.ListArray, size: int) -> np.ndarray:
+    """The places where a passage of a text starts whose value is in that text's
+    list; a null list is empty.  All texts are looked up in one search."""
+    owner = np.repeat(np.arange(1, len(words) + 1, dtype=np.uint64), words.counts())
+    places = np.flatnonzero(owner[: len(values)] == owner[size - 1 : size - 1 + len(values)])
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    holder = np.repeat(np.arange(1, len(words) + 1, dtype=np.uint64), lengths)
+    known = np.sort(lists.flatten().to_numpy().view(np.uint64) ^ mix(holder))
+    if not len(known):
+        return places[:0]
+    keys = values[places].view(np.uint64) ^ mix(owner[places])
+    return places[known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys]
+
+
 def _list_passages(size: int):
     """Hashes of the passages whose anchor is in the row's list."""
 
@@ -59,13 +74,11 @@ def _list_passages(size: int):
             for part in chunks(batch, "text"):
                 words = split_words(part.column("text"))
                 single = words.hashes()
-                anchors, passages = _anchors(single, size), sequence_hashes(single, size).view(np.int64)
-                lists = []
-                for i, shared in enumerate(part.column("anchors")):
-                    known = shared.values.to_numpy() if shared.is_valid else np.empty(0, dtype=np.int64)
-                    found = np.isin(_passages(words, i, anchors, size), known)
-                    lists.append(np.unique(_passages(words, i, passages, size)[found]))
-                yield pa.RecordBatch.from_arrays([part.column("id"), list_array(lists, pa.int64())], names=["id", "passages"])
+                passages = sequence_hashes(single, size).view(np.int64)
+                at = _in_own_list(words, _anchors(single, size)[: len(passages)], part.column("anchors"), size)
+                offsets = np.searchsorted(at, words.first).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(passages[at]))
+                yield pa.RecordBatch.from_arrays([part.column("id"), lists], names=["id", "passages"])
 
     return run
 
@@ -93,13 +106,10 @@ def _remove(size: int):
             for part in chunks(batch, "text"):
                 words = split_words(part.column("text"))
                 passages = sequence_hashes(words.hashes(), size).view(np.int64)
+                at = _in_own_list(words, passages, part.column("earlier"), size)
                 change = np.zeros(int(words.first[-1]) + 1, dtype=np.int64)
-                for i, earlier in enumerate(part.column("earlier")):
-                    if earlier.is_valid:
-                        at = np.flatnonzero(np.isin(_passages(words, i, passages, size), earlier.values.to_numpy()))
-                        at += words.first[i]
-                        change[at] += 1
-                        change[at + size] -= 1
+                change[at] += 1
+                change[at + size] -= 1
                 kept = np.cumsum(change[:-1]) == 0
                 total = np.concatenate([[0], np.cumsum(~kept)])[words.first]
                 yield pa.RecordBatch.from_arrays(
