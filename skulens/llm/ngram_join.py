@@ -101,8 +101,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _close_in_size(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_link(other: str, percent: int) -> Column:
+    """Whether two documents that share a shingle can be similar enough if it is
+    the first they share: from its places in both orders on, each must have as
+    many shared shingles left as the overlap needs.  A pair that links passes at
+    its first common shingle, so no link is lost."""
+    needed = F.ceil(percent * (F.col("n") + F.col(f"{other}_n")) / (100 + percent))
+    left = F.least(F.col("shared") - F.col("at"), F.col(f"{other}_shared") - F.col(f"{other}_at"))
+    return left >= needed
 
 
 def near_duplicates(
@@ -155,18 +161,19 @@ def near_duplicates(
         .join(open_, "id")
         .withColumn("spare", F.size("s") - _needed("n", percent) + 1)
         .filter("spare > 0")
-        .select("id", "n", F.col("s.shingle").alias("shingles"), F.col("spare").cast("int").alias("spare"))
+        .select("id", "n", F.size("s").alias("shared"), F.col("s.shingle").alias("shingles"), F.col("spare").cast("int").alias("spare"))
     )
     ordered, _ = materialize(ordered, "ordered-sets")
 
-    blocks = ordered.select("id", "n", F.explode(F.slice("shingles", F.lit(1), F.col("spare"))).alias("shingle"))
+    first_few = F.slice("shingles", F.lit(1), F.col("spare"))
+    blocks = ordered.select("id", "n", "shared", F.posexplode(first_few).alias("at", "shingle"))
     hubs = (
-        blocks.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("hub"), F.count(F.lit(1)).alias("docs"))
-        .filter("docs > 1").select("shingle", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"))
+        blocks.groupBy("shingle").agg(F.min(F.struct("id", "n", "shared", "at")).alias("hub"), F.count(F.lit(1)).alias("docs"))
+        .filter("docs > 1").select("shingle", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("id", "n", "shared", "at")])
     )
     stars = (
-        blocks.join(hubs, "shingle").filter("id <> hub").filter(_close_in_size("n", "hub_n", percent))
-        .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+        blocks.join(hubs, "shingle").filter("id <> hub_id").filter(_may_link("hub", percent))
+        .select(F.col("hub_id").alias("a"), F.col("id").alias("b")).distinct()
     )
     links, _ = materialize(_linked(stars, ordered, percent), "star-links")
     joined = connected_components(links)
@@ -177,10 +184,10 @@ def near_duplicates(
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     left = placed.join(split.select("shingle"), "shingle")
     left, _ = materialize(left, "open-blocks")
-    right = left.select("shingle", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
+    right = left.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "shared", "at", "component")])
     across = (
-        left.join(right, "shingle").filter("component < component_b").filter(_close_in_size("n", "n_b", percent))
-        .select(F.col("id").alias("a"), "b").distinct()
+        left.join(right, "shingle").filter("component < other_component").filter(_may_link("other", percent))
+        .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
     )
     components = connected_components(links.union(_linked(across, ordered, percent)))
 
