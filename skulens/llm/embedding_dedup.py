@@ -80,14 +80,13 @@ def _first_graph(units: DataFrame, number: int) -> DataFrame:
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            if len(rows):
-                x = [np.frombuffer(u) for u in rows["unit"]]
-                sides = []
-                for v in x:
-                    planes = np.random.default_rng([number, len(v)]).standard_normal((BITS, len(v))) if not sides or len(v) != size else planes
-                    size = len(v)
-                    sides.append(int((planes @ v > 0) @ (1 << np.arange(BITS))))
-                yield rows.assign(place=sides)
+            places = np.zeros(len(rows), dtype=np.int64)
+            sizes = rows["unit"].str.len().to_numpy()
+            for size in np.unique(sizes):
+                x = _matrix(rows["unit"][sizes == size])
+                planes = np.random.default_rng(number).standard_normal((x.shape[1], BITS))
+                places[sizes == size] = (x @ planes > 0) @ (1 << np.arange(BITS))
+            yield rows.assign(place=places)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -175,7 +175,7 @@ def judge_quality(
         "text-measures",
     )
     judged = (
-        measured.join(_references(measured), "lang", "left")
+        measured.join(F.broadcast(_references(measured)), "lang", "left")  # one row for each language
         .withColumn("class_distance", F.when(F.col("word_chars") >= MIN_CHARACTERS, _distance(_shares("classes"), F.col("classes_of"))))
         .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, _distance(_shares("common"), F.col("common_of"))))
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
