@@ -85,6 +85,21 @@ def placeholders(codes: DataFrame, linked_codes: DataFrame, errors: DataFrame) -
     )
 
 
+def with_placeholders(codes: DataFrame, links: DataFrame, hits: DataFrame) -> DataFrame:
+    """Every listed code with its rows of ``links`` (``code``, ``url``) as FOUND,
+    or with one placeholder if it has none."""
+    found = links.join(codes.select("code"), "code", "left_semi").select("code", "url", F.lit("FOUND").alias("status"))
+    return found.unionByName(placeholders(codes, found.select("code").distinct(), first_errors(hits)))
+
+
+def link_counts(codes: DataFrame, hits: DataFrame) -> DataFrame:
+    """``matches`` per listed code: its broad results that hold it, punctuation
+    ignored; 0 where there is none."""
+    held = hits.filter(F.col("site").isNull()).filter(broad_match(F.col("code"), F.col("href"), F.col("title"), F.col("snippet")))
+    counts = held.groupBy("code").agg(F.count(F.lit(1)).alias("matches"))
+    return codes.select("code").join(counts, "code", "left").select("code", F.coalesce("matches", F.lit(0)).alias("matches"))
+
+
 def restricted_link_file(codes: DataFrame, hits: DataFrame, domains: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """Selected links (status FOUND, with priority) plus one placeholder per code without one.
 

@@ -49,6 +49,16 @@ def code_search_status(spark: SparkSession, root: str) -> DataFrame:
     return S.code_search_status(usable_codes(spark, root), hits(spark, root), search_domains(spark, root))
 
 
+def with_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    """Loosely chosen links of every usable code, or why it has none."""
+    return S.with_placeholders(usable_codes(spark, root), select_links_loose(spark, root), hits(spark, root))
+
+
+def link_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many broad search results match each usable code."""
+    return S.link_counts(usable_codes(spark, root), hits(spark, root))
+
+
 def restricted_link_file(spark: SparkSession, root: str) -> DataFrame:
     return S.restricted_link_file(usable_codes(spark, root), hits(spark, root), search_domains(spark, root)).drop("first_line_id")
 

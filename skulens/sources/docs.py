@@ -48,12 +48,13 @@ def image_doc_items(docs: DataFrame, body_col: str = "body") -> DataFrame:
         .when(img_kind == "STRING", "string")
         .otherwise("other")
     )
+    urls = F.try_variant_get("item", "$.images", "array<string>")
     return items.select(
         "doc_id",
         F.col("item_index").cast("int").alias("item_index"),
         is_obj.alias("is_object"),
         F.when(is_obj & (F.schema_of_variant(sku_v) == "STRING"), F.try_variant_get("item", "$.sku", "string")).alias("sku"),
-        F.when(is_obj & img_kind.isin(*_STRING_LISTS), F.try_variant_get("item", "$.images", "array<string>")).alias("images"),
+        F.when(is_obj & img_kind.isin(*_STRING_LISTS) & ~F.exists(urls, F.isnull), urls).alias("images"),
         images_kind.alias("images_kind"),
         F.when(is_obj & img_kind.startswith("ARRAY"), F.size(F.try_variant_get("item", "$.images", "array<variant>"))).alias("n_images"),
     )

@@ -15,17 +15,12 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; a missing path fails with an analysis error.
 
-    A table that the scan splits into fewer partitions than there are cores
-    (a small table stored as one row group) is spread round-robin over the
-    cores, so the per-row work after it runs in parallel; a large table already
-    has enough splits and is read as is.  Filters and column pruning still
-    reach the scan through the repartition.
+    A table that is one split of the scan, so at most one split's size, is
+    spread over the cores for the per-row work after it.  Any larger table is
+    read as it lies.  Filters and column pruning still reach the scan.
     """
     df = spark.read.parquet(table_path(root, name))
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    return df.repartition(spark.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
 
 
 def site_list(site_lists: DataFrame, name: str) -> DataFrame:

@@ -30,12 +30,11 @@ from skulens.streaming.changelog import ChangeLog
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table folder's ``<name>.parquet`` files as a file stream."""
+    """The table ``<name>.parquet``, one file or a folder of part files, as a
+    file stream."""
     schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    # The file source takes a plain path for a folder; a pattern fits both.
+    return stream_files(spark, os.path.join(root, f"{name}[.]parquet"), schema, max_files)
 
 
 def stream_files(spark: SparkSession, folder: str, schema, max_files: int | None = 1) -> DataFrame:

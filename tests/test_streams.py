@@ -106,3 +106,11 @@ def test_change_log_replay_writes_once(spark):
     log.write(spark.createDataFrame([("a", 5)], schema), 1, deleted=F.col("v") > 4)
     assert log.read_all().count() == 3
     assert [tuple(r) for r in log.current().collect()] == [("b", 2)]
+
+
+def test_stream_of_a_table_in_several_part_files(spark, data_root, tmp_path):
+    """A table stored as a folder gives what its single file gives."""
+    single = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(os.path.join(single, "link_lines.parquet")).repartition(3).write.parquet(str(tmp_path / "link_lines.parquet"))
+    results = [sorted(map(tuple, S.host_counts_stream(spark, folder).collect()), key=str) for folder in (single, str(tmp_path))]
+    assert results[0] and results[0] == results[1]
