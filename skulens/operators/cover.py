@@ -8,8 +8,7 @@ Exact greedy: each round takes the host with the most not-yet-covered codes,
 ties to the smallest first position (then host name), until no host adds a
 code.  The edge table stays distributed and shrinks every pass; several
 rounds are settled per pass (see :func:`greedy_cover`), so the driver only
-sees the candidate hosts of a pass and, when small enough, the codes those
-candidates share.
+sees the candidate hosts of a pass and how many codes each set of them carries.
 """
 
 from __future__ import annotations
@@ -20,11 +19,9 @@ from pyspark.sql import functions as F
 from skulens.functions import hosts as H
 from skulens.operators.common import bounded_broadcast, checkpoint_root, drop_scratch, materialize, with_running_total
 
-# Candidate hosts inspected per pass.
-CANDIDATES_PER_PASS = 256
-# Most code rows (codes carried by two or more candidates) brought to the
-# driver in one pass; beyond it the pass uses the disjoint-prefix rule.
-SHARED_MAX_ROWS = 500_000
+# Candidate hosts inspected per pass.  A code is carried by some set of them, so
+# a pass brings at most 2 ** 16 rows to the driver, however many codes there are.
+CANDIDATES_PER_PASS = 16
 
 
 def cover_edges(links: DataFrame, exclude: DataFrame | None, order_col: str = "pos") -> tuple[DataFrame, DataFrame]:
@@ -51,10 +48,8 @@ def greedy_cover(edges: DataFrame, universe: DataFrame, max_rounds: int | None =
 
     Each pass takes the top ``K + 1`` hosts by (uncovered codes desc, first
     position, host).  Among the top ``K`` the sequential greedy is replayed on
-    the driver using only the codes that two or more of them carry (their
-    count is size-checked; above :data:`SHARED_MAX_ROWS` the pass falls back
-    to the longest prefix of pairwise disjoint hosts).  A replayed pick is
-    only accepted while it still ranks above the (K+1)-th host's original key:
+    the driver from the number of codes that each set of them carries.  A
+    replayed pick is only accepted while it still ranks above the (K+1)-th host's original key:
     counts only fall, so no host outside the top ``K`` can overtake it.  The
     edges, the hosts' first positions and, after each pass, the edges left
     uncovered are written as tables in the shared checkpoint folder (one job
@@ -98,51 +93,20 @@ def _key(host: str, n: int, first) -> tuple:
 
 def _settle(remaining: DataFrame, cands: list, bound, budget: int | None) -> list[tuple[str, int]]:
     """Rounds that the candidates settle exactly (at least one)."""
-    spark = remaining.sparkSession
-    if len(cands) == 1:
-        return [(cands[0][0], cands[0][1])]
-    ranks = spark.createDataFrame([(h, i) for i, (h, _, _) in enumerate(cands)], "host string, idx int")
-    shared = (
-        remaining.join(F.broadcast(ranks), "host")
-        .groupBy("code")
-        .agg(F.sort_array(F.collect_list("idx")).alias("idx"))
-        .filter(F.size("idx") >= 2)
-        .select("idx")
-    )
-    rows = shared.limit(SHARED_MAX_ROWS + 1).collect()
-    if len(rows) > SHARED_MAX_ROWS:
-        clash = shared.agg(F.min(F.col("idx")[1])).collect()[0][0]
-        n_ok = max(1, min(clash, len(cands)))
-        out = [(h, n) for h, n, _ in cands[:n_ok]]
-        return out if budget is None else out[:budget]
-    lists = [r["idx"] for r in rows]
-    carriers: dict[int, list[int]] = {}
-    for j, idx in enumerate(lists):
-        for i in idx:
-            carriers.setdefault(i, []).append(j)
-    counts = {i: n for i, (_, n, _) in enumerate(cands)}
-    done_codes: set[int] = set()
-    picked: set[int] = set()
+    bits = remaining.sparkSession.createDataFrame([(h, 1 << i) for i, (h, _, _) in enumerate(cands)], "host string, bit int")
+    carriers = remaining.join(F.broadcast(bits), "host").groupBy("code").agg(F.bit_or("bit").alias("carriers"))
+    # Uncovered codes by the set of candidates that carry them.
+    left = {r["carriers"]: r["n"] for r in carriers.groupBy("carriers").agg(F.count(F.lit(1)).alias("n")).collect()}
     out: list[tuple[str, int]] = []
-    limit = _key(*bound) if bound is not None else None
-    while budget is None or len(out) < budget:
-        live = [i for i in counts if i not in picked]
-        if not live:
-            break
-        best = min(live, key=lambda i: _key(cands[i][0], counts[i], cands[i][2]))
-        if counts[best] == 0:
-            break
-        if limit is not None and _key(cands[best][0], counts[best], cands[best][2]) > limit:
+    while left and (budget is None or len(out) < budget):
+        keys = [
+            _key(host, sum(n for c, n in left.items() if c >> i & 1), first) for i, (host, _, first) in enumerate(cands)
+        ]
+        best = min(range(len(cands)), key=keys.__getitem__)
+        if bound is not None and keys[best] > _key(*bound):
             break
-        picked.add(best)
-        out.append((cands[best][0], counts[best]))
-        for j in carriers.get(best, []):
-            if j in done_codes:
-                continue
-            done_codes.add(j)
-            for i in lists[j]:
-                if i != best:
-                    counts[i] -= 1
+        out.append((cands[best][0], -keys[best][0]))
+        left = {c: n for c, n in left.items() if not c >> best & 1}
     return out
 
 

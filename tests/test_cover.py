@@ -72,13 +72,24 @@ def test_approx_cover_is_a_cover_and_small(spark):
         assert len(chosen) <= 2 * len(models.greedy(edges)) + 1
 
 
-def test_small_candidate_windows_and_fallback(spark, monkeypatch):
-    for k, cap in ((2, 500_000), (3, 1), (5, 0)):
+def _assert_greedy(spark, edges, codes, label):
+    e = _edges(spark, edges).groupBy("host", "code").agg(F.min("pos").alias("pos"))
+    universe = spark.createDataFrame([(c,) for c in codes], "code string")
+    got = [(r["host"], r["new_codes"]) for r in V.greedy_cover(e, universe).orderBy("round").collect()]
+    assert got == models.greedy(edges), label
+
+
+def test_small_candidate_windows(spark, monkeypatch):
+    for k in (2, 3, 5):
         monkeypatch.setattr(V, "CANDIDATES_PER_PASS", k)
-        monkeypatch.setattr(V, "SHARED_MAX_ROWS", cap)
         for seed in (11, 12):
             edges, codes = _random_edges(seed)
-            e = _edges(spark, edges).groupBy("host", "code").agg(F.min("pos").alias("pos"))
-            universe = spark.createDataFrame([(c,) for c in codes], "code string")
-            got = [(r["host"], r["new_codes"]) for r in V.greedy_cover(e, universe).orderBy("round").collect()]
-            assert got == models.greedy(edges), (k, cap, seed)
+            _assert_greedy(spark, edges, codes, (k, seed))
+
+
+def test_hosts_that_share_most_codes(spark):
+    rnd = random.Random(5)
+    codes = [f"c{i}" for i in range(400)]
+    edges = [(f"h{h}", c, rnd.randint(0, 50)) for h in range(40) for c in codes if rnd.random() < 0.6]
+    edges += [(f"only{i}", f"own{i}", 60 + i) for i in range(20)]
+    _assert_greedy(spark, edges, codes + [f"own{i}" for i in range(20)], "shared")
