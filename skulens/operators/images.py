@@ -189,3 +189,24 @@ def merge_product_table(existing: DataFrame, new_docs: DataFrame) -> DataFrame:
         .alias("images"),
         (F.coalesce("_ed", F.lit(0)) + F.coalesce("_nd", F.lit(0))).cast("bigint").alias("documents"),
     )
+
+
+def publish_images(new: DataFrame, published: DataFrame) -> DataFrame:
+    """Merge new ``(sku, images)`` rows into the published ones, and say what changes.
+
+    ``images``: the published images, then the new ones; ``added``: those that
+    were not published; ``not_found``: published ones that the new rows lack,
+    which stay.  ``change`` is 'new', 'grown' or 'same'.  Publishing the same
+    rows again changes nothing.
+    """
+    both = published.select("sku", F.col("images").alias("_p")).join(new.select("sku", F.col("images").alias("_n")), "sku", "full")
+    none = F.array().cast("array<string>")
+    old, fresh = F.coalesce("_p", none), F.coalesce("_n", none)
+    added = F.array_except(fresh, old)
+    return both.select(
+        "sku",
+        F.array_union(old, fresh).alias("images"),
+        added.alias("added"),
+        F.array_except(old, fresh).alias("not_found"),
+        F.when(F.col("_p").isNull(), "new").when(F.size(added) > 0, "grown").otherwise("same").alias("change"),
+    )

@@ -124,22 +124,32 @@ def restricted_link_file(codes: DataFrame, hits: DataFrame, domains: DataFrame,
 def broad_link_file(codes: DataFrame, hits: DataFrame) -> DataFrame:
     """Broad results that hold their code (punctuation-blind), plus placeholders.
 
-    ``matches`` (FOUND rows of the code) comes from a per-code aggregate joined
-    back, not a window, so a hot code does not land in one task whole.
+    One aggregate gives each code's ``matches`` (its FOUND rows) and first
+    error.  The results are joined once to that table of one row per code, so
+    a hot code's rows can be split over tasks.  ``first_line_id``,
+    ``fetched_at``, ``rank`` and ``href`` give the order of the file.
     """
     broad = hits.filter(F.col("site").isNull())
-    ok = broad.filter(F.col("error").isNull())
-    matched = ok.filter(broad_match(F.col("code"), F.col("href"), F.col("title"), F.col("snippet")))
-    matched = matched.join(codes.select("code"), "code", "left_semi")
-    counts = matched.groupBy("code").agg(F.count(F.lit(1)).alias("matches"))
-    found = matched.select("code", F.coalesce("href", F.lit("")).alias("url"), F.lit("FOUND").alias("status"),
-                           "fetched_at", "rank", "href").join(counts, "code")
-    ph = placeholders(codes, counts.select("code"), first_errors(broad)).select(
-        "code", "url", "status",
-        F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("string").alias("href"), F.lit(0).cast("bigint").alias("matches"),
-    )
-    return found.unionByName(ph)
+    matching = F.col("error").isNull() & broad_match(F.col("code"), F.col("href"), F.col("title"), F.col("snippet"))
+    per_code = broad.groupBy("code").agg(
+        F.count_if(matching).alias("matches"),
+        F.min(F.when(F.col("error").isNotNull(), F.struct("fetched_at", "error"))).alias("_e"),
+    )
+    known = codes.select("code", "first_line_id").join(per_code, "code", "left").select(
+        "code", "first_line_id", F.coalesce("matches", F.lit(0)).alias("matches"), F.col("_e.error").alias("_error")
+    )
+    found = broad.filter(matching).select("code", "fetched_at", "rank", "href").join(known.filter("matches > 0"), "code").select(
+        "code", F.coalesce("href", F.lit("")).alias("url"), F.lit("FOUND").alias("status"), "matches",
+        "first_line_id", "fetched_at", "rank", "href",
+    )
+    failed = F.col("_error").isNotNull()
+    rest = known.filter("matches = 0").select(
+        "code",
+        F.when(failed, F.concat(F.lit("ERROR: "), F.col("_error"))).otherwise("NOT_FOUND").alias("url"),
+        F.when(failed, "ERROR").otherwise("NOT_FOUND").alias("status"),
+        "matches", "first_line_id",
+    )
+    return found.unionByName(rest, allowMissingColumns=True)
 
 
 def link_match_audit(loose: DataFrame) -> DataFrame:

@@ -201,3 +201,13 @@ select doc_id, item_index::int as item_index, is_object,
             else 'other' end as images_kind
 from t
 """
+
+PUBLISH_IMAGES_SQL = f"""
+with n as ({NEST_IMAGE_FILE_SQL}), p as (select sku, images from ({UPSERT_PRODUCT_IMAGES_SQL}) u),
+b as (select sku, p.images is null as fresh, coalesce(p.images, []) as p, coalesce(n.images, []) as n
+      from p full join n using (sku)),
+c as (select *, list_filter(n, lambda x: not list_contains(p, x)) as added from b)
+select sku, p || added as images, added, list_filter(p, lambda x: not list_contains(n, x)) as not_found,
+       case when fresh then 'new' when len(added) > 0 then 'grown' else 'same' end as change
+from c
+"""

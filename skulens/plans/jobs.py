@@ -8,6 +8,7 @@ them (never over an existing path) and returns the same DataFrame.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,29 +18,37 @@ from skulens.operators import images as I
 from skulens.operators import links as L
 from skulens.operators import pages as P
 from skulens.operators import search as S
+from skulens.operators.common import drop_scratch, materialize, with_global_position
 from skulens.operators.cover import cover_edges, greedy_cover, uncovered
+from skulens.plans import images, pages, search
+from skulens.plans.codes import usable_codes
+from skulens.plans.links import parsed_links
 from skulens.sources import sinks
 from skulens.sources.lines import parse_image_lines, parse_link_lines
 from skulens.sources.tables import read_table, site_list
 
+NESTED_SCHEMA = "sku string, images array<string>"
+
 
 def _require_rows(df: DataFrame, what: str) -> None:
     if df.isEmpty():
         raise ValueError(f"no usable rows in {what}")
 
 
-def _catalogue_parts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    codes = C.filter_codes(read_table(spark, root, "code_lines"))
-    hits = read_table(spark, root, "search_hits")
-    domains = site_list(read_table(spark, root, "site_lists"), "search")
-    links = S.restricted_link_file(codes, hits, domains)
-    products = P.page_products(read_table(spark, root, "web_pages"), read_table(spark, root, "image_sizes"))
-    rows = P.join_links_to_pages(links, products)
-    kept = rows.filter(I.keep_image_row(F.col("code"), F.col("image")))
+def _catalogue_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The restricted link file, placeholders included, with page name and hero."""
+    links = S.restricted_link_file(usable_codes(spark, root), search.hits(spark, root), search.search_domains(spark, root))
+    return P.join_links_to_pages(links, pages.catalogue_products(spark, root))
+
+
+def _kept_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter(I.keep_image_row(F.col("code"), F.col("image")))
+
+
+def _nested(kept: DataFrame) -> DataFrame:
     ordered = kept.select(F.upper("code").alias("sku"), F.col("image").alias("url"),
                           F.struct("first_line_id", "priority").alias("order"))
-    nested = I.ordered_distinct(ordered, "sku", "url", "order").select("sku", "images")
-    return {"codes": codes, "links": links, "rows": rows, "kept": kept, "nested": nested}
+    return I.ordered_distinct(ordered, "sku", "url", "order").select("sku", "images")
 
 
 def catalogue_to_images(spark: SparkSession, root: str) -> DataFrame:
@@ -50,25 +59,37 @@ def catalogue_to_images(spark: SparkSession, root: str) -> DataFrame:
     a whole word) -> placeholder rows -> page name and hero per link -> keep
     heroes that hold the code -> nest.  One lazy plan.
     """
-    return _catalogue_parts(spark, root)["nested"]
+    return _nested(_kept_rows(_catalogue_rows(spark, root)))
+
+
+def code_image_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per usable code, whether :func:`catalogue_to_images` finds it an image,
+    and otherwise at which step it got lost."""
+    return P.code_image_status(_catalogue_rows(spark, root), search.hits(spark, root))
 
 
 def run_catalogue_to_images(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """The end-to-end job with every intermediate file written under ``out_dir``:
     ``codes/`` (filtered list), ``links/`` (link file with placeholders),
     ``image_rows/`` (headed rows), ``clean_rows/`` (kept rows in order) and
-    ``nested/`` (JSON lines).  Fails on missing inputs or no usable codes."""
-    parts = _catalogue_parts(spark, root)
-    _require_rows(parts["codes"], "code_lines")
+    ``nested/`` (JSON lines).  Fails on missing inputs or no usable codes.
+
+    The joined rows are computed once and stored; every file comes from them.
+    """
+    codes = usable_codes(spark, root)
+    _require_rows(codes, "code_lines")
     order = [F.col("first_line_id"), F.col("priority")]
-    sinks.write_lines(parts["codes"], F.col("code"), [F.col("first_line_id")], os.path.join(out_dir, "codes"))
-    sinks.write_link_file(parts["links"], os.path.join(out_dir, "links"), order)
-    rows = parts["rows"].select(F.col("code").alias("sku"), "name", "image", "first_line_id", "priority")
-    sinks.write_image_row_file(rows, os.path.join(out_dir, "image_rows"), order)
-    kept = parts["kept"].select(F.col("code").alias("sku"), "name", "image", "first_line_id", "priority")
-    sinks.write_lines(kept, F.concat_ws("\t", "sku", "name", "image"), order, os.path.join(out_dir, "clean_rows"))
-    sinks.write_nested_json(parts["nested"], os.path.join(out_dir, "nested"))
-    return parts["nested"]
+    stored, path = materialize(_catalogue_rows(spark, root).withColumn("sku", F.col("code")), "catalogue-rows")
+    try:
+        sinks.write_lines(codes, F.col("code"), [F.col("first_line_id")], os.path.join(out_dir, "codes"))
+        sinks.write_link_file(stored, os.path.join(out_dir, "links"), order)
+        sinks.write_image_row_file(stored, os.path.join(out_dir, "image_rows"), order)
+        kept = _kept_rows(stored)
+        sinks.write_lines(kept, sinks.image_row_text(), order, os.path.join(out_dir, "clean_rows"))
+        sinks.write_nested_json(_nested(kept), os.path.join(out_dir, "nested"))
+    finally:
+        drop_scratch(spark, path)
+    return spark.read.schema(NESTED_SCHEMA).json(os.path.join(out_dir, "nested"))
 
 
 def filter_code_file(spark: SparkSession, root: str) -> DataFrame:
@@ -88,50 +109,32 @@ def run_filter_code_file(spark: SparkSession, code_lines: DataFrame, out_dir: st
     return codes
 
 
-def restricted_link_file(spark: SparkSession, root: str) -> DataFrame:
-    codes = C.filter_codes(read_table(spark, root, "code_lines"))
-    domains = site_list(read_table(spark, root, "site_lists"), "search")
-    return S.restricted_link_file(codes, read_table(spark, root, "search_hits"), domains).drop("first_line_id")
-
-
 def run_restricted_link_file(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write ``code<TAB>url`` lines in code order, then priority."""
-    codes = C.filter_codes(read_table(spark, root, "code_lines"))
-    domains = site_list(read_table(spark, root, "site_lists"), "search")
-    links = S.restricted_link_file(codes, read_table(spark, root, "search_hits"), domains)
-    sinks.write_link_file(links, out_dir, [F.col("first_line_id"), F.col("priority")])
+    links = search.restricted_link_rows(spark, root)
+    _require_rows(usable_codes(spark, root), "code_lines")
+    sinks.write_link_file(links, out_dir, [F.col("pos")])
     return links
 
 
-def broad_link_file(spark: SparkSession, root: str) -> DataFrame:
-    codes = C.filter_codes(read_table(spark, root, "code_lines"))
-    return S.broad_link_file(codes, read_table(spark, root, "search_hits"))
-
-
 def run_broad_link_file(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the broad link file and the per-code match counts."""
-    codes = C.filter_codes(read_table(spark, root, "code_lines"))
-    links = broad_link_file(spark, root).join(codes, "code")
-    order = [F.col("first_line_id"), F.col("fetched_at"), F.col("rank"), F.col("href")]
-    sinks.write_link_file(links, os.path.join(out_dir, "links"), order)
+    links = search.broad_link_rows(spark, root)
+    _require_rows(usable_codes(spark, root), "code_lines")
+    sinks.write_link_file(links, os.path.join(out_dir, "links"), [F.col("pos")])
     sinks.write_table(links.select("code", "matches").distinct(), os.path.join(out_dir, "matches"))
     return links
 
 
 def run_broad_search_host_cover(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Discovery job: broad link file, host counts, must-have gaps, cover, leftovers."""
-    codes = C.filter_codes(read_table(spark, root, "code_lines"))
     site_lists = read_table(spark, root, "site_lists")
-    links = broad_link_file(spark, root).join(codes, "code").withColumn(
-        "pos", F.struct("first_line_id", "fetched_at", "rank", "href")
-    )
-    order = [F.col("first_line_id"), F.col("fetched_at"), F.col("rank"), F.col("href")]
-    sinks.write_link_file(links, os.path.join(out_dir, "links"), order)
+    _require_rows(usable_codes(spark, root), "code_lines")
+    links = search.broad_link_rows(spark, root)
+    sinks.write_link_file(links, os.path.join(out_dir, "links"), [F.col("pos")])
     # The reports read the link file as written: line order is the row order.
-    as_lines = links.select(F.col("pos").alias("_p"), F.concat_ws("\t", "code", "url").alias("line"), F.lit("links").alias("src_file"))
-    from skulens.operators.common import with_global_position
-
-    numbered = with_global_position(as_lines, [F.col("_p")], "line_id").withColumn("line_id", F.col("line_id").cast("bigint"))
+    lines = links.select("pos", F.concat_ws("\t", "code", "url").alias("line"), F.lit("links").alias("src_file"))
+    numbered = with_global_position(lines, [F.col("pos"), F.col("line")], "line_id")
     parsed = parse_link_lines(numbered.withColumn("line_no", F.col("line_id")))
     sinks.write_table(L.count_sites(parsed), os.path.join(out_dir, "host_counts"))
     sinks.write_table(L.missing_sites(parsed, site_list(site_lists, "must_have")), os.path.join(out_dir, "missing_sites"))
@@ -143,16 +146,22 @@ def run_broad_search_host_cover(spark: SparkSession, root: str, out_dir: str) ->
     return rounds
 
 
-def image_row_file(spark: SparkSession, root: str) -> DataFrame:
-    parsed = parse_link_lines(read_table(spark, root, "link_lines"))
-    return P.image_rows(parsed, read_table(spark, root, "web_pages"), read_table(spark, root, "image_sizes"))
+def run_validate_link_files(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the counts per link file (``report/``) and every malformed line
+    with its file and line number (``malformed/``)."""
+    parsed = parsed_links(spark, root)
+    _require_rows(parsed, "link_lines")
+    report = L.validate_link_files(parsed)
+    sinks.write_table(report, os.path.join(out_dir, "report"))
+    malformed = parsed.filter((F.col("parts") < 2) & ~F.col("blank")).select("src_file", "line_no", "line")
+    sinks.write_table(malformed, os.path.join(out_dir, "malformed"))
+    return report
 
 
 def run_image_row_file(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the headed ``SKU Name Image_URL`` file in line order."""
-    parsed = parse_link_lines(read_table(spark, root, "link_lines"))
-    _require_rows(parsed.filter(F.col("parts") == 2), "link lines with two parts")
-    rows = image_row_file(spark, root)
+    _require_rows(parsed_links(spark, root).filter(F.col("parts") == 2), "link lines with two parts")
+    rows = pages.image_rows(spark, root)
     sinks.write_image_row_file(rows, out_dir, [F.col("line_id")])
     return rows
 
@@ -164,8 +173,9 @@ def clean_image_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    kept = I.clean_images(parse_image_lines(lines)).select("line_id")
-    return lines.join(kept, "line_id", "left_semi").select("line_id", "line")
+    parsed = parse_image_lines(lines)
+    kept = (F.col("parts") == 3) & I.keep_image_row(F.col("sku"), F.col("url"))
+    return parsed.filter(kept).select("line_id", "line")
 
 
 def run_clean_image_file(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -186,15 +196,47 @@ def nest_image_file(spark: SparkSession, root: str) -> DataFrame:
 
 def run_nest_image_file(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write one JSON object ``{sku, images}`` per line."""
+    _require_rows(lines, "image lines")
     nested = I.group_images(parse_image_lines(clean_lines(lines))).select("sku", "images")
     sinks.write_nested_json(nested, out_dir)
     return nested
 
 
+def publish_images(spark: SparkSession, root: str) -> DataFrame:
+    """The published product images with the newest cleaned image rows merged
+    in, and what that changes for each product."""
+    return I.publish_images(nest_image_file(spark, root), images.upsert_product_images(spark, root))
+
+
+def run_publish_images(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the merged products as JSON lines (``products/``), the changes
+    (``changes/``) and the documents that can't be parsed (``bad_documents/``).
+
+    ``out_dir`` is a new folder: the published documents are only read, so they
+    are intact whatever happens to the job.
+    """
+    _require_rows(read_table(spark, root, "image_lines"), "image_lines")
+    sinks.write_table(publish_images(spark, root), os.path.join(out_dir, "changes"))
+    merged = spark.read.parquet(os.path.join(out_dir, "changes"))
+    sinks.write_nested_json(merged, os.path.join(out_dir, "products"))
+    sinks.write_table(I.bad_documents(images.image_docs(spark, root)), os.path.join(out_dir, "bad_documents"))
+    return merged
+
+
+def run_merge_product_table(spark: SparkSession, table: str | None, docs: DataFrame, out_dir: str) -> DataFrame:
+    """Merge later documents into the product table at ``table`` (none yet:
+    null) and write it as a new table (``products/``), with the documents that
+    can't be parsed (``bad_documents/``)."""
+    _require_rows(docs, "image documents")
+    merged = I.upsert_product_images(docs) if table is None else I.merge_product_table(spark.read.parquet(table), docs)
+    sinks.write_table(merged, os.path.join(out_dir, "products"))
+    sinks.write_table(I.bad_documents(docs), os.path.join(out_dir, "bad_documents"))
+    return spark.read.parquet(os.path.join(out_dir, "products"))
+
+
 def run_nested_output_audit(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFrame:
     """Audit row plus the list of bad documents; warns when duplicates exist."""
-    import warnings
-
+    _require_rows(docs, "image documents")
     audit = I.nested_output_audit(docs)
     row = audit.collect()[0]
     if row["duplicates"] > 0:

@@ -10,6 +10,7 @@ from skulens.operators import containment as K
 from skulens.operators import cover as V
 from skulens.operators import search as S
 from skulens.plans.codes import FILTER_CODES_SQL, usable_codes
+from skulens.plans.links import PARSE_LINK_LINES_SQL, parsed_links
 from skulens.sources.tables import read_table, site_list
 
 
@@ -83,9 +84,8 @@ def broad_link_file(spark: SparkSession, root: str) -> DataFrame:
 
 def broad_link_rows(spark: SparkSession, root: str) -> DataFrame:
     """The broad link file with its row order ``(first_line_id, fetched_at, rank, href)``."""
-    codes = usable_codes(spark, root)
-    links = S.broad_link_file(codes, hits(spark, root))
-    return links.join(codes, "code").withColumn("pos", F.struct("first_line_id", "fetched_at", "rank", "href"))
+    links = S.broad_link_file(usable_codes(spark, root), hits(spark, root))
+    return links.withColumn("pos", F.struct("first_line_id", "fetched_at", "rank", "href"))
 
 
 def broad_search_host_cover(spark: SparkSession, root: str) -> DataFrame:
@@ -107,6 +107,11 @@ def boundary_join(spark: SparkSession, root: str) -> DataFrame:
     return K.boundary_join(usable_codes(spark, root), read_table(spark, root, "web_pages"))
 
 
+def wrong_product_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links whose address names another product of the catalogue, not their own."""
+    return K.wrong_product_links(usable_codes(spark, root), parsed_links(spark, root))
+
+
 # Reference SQL (DuckDB).  clean(x): lower-case, keep a-z and 0-9.
 def _clean(x: str) -> str:
     return f"regexp_replace(lower(coalesce({x}, '')), '[^a-z0-9]', '', 'g')"
@@ -223,3 +228,30 @@ select f.code, p.page_id, bool_or(strpos(p.u, f.k) > 0) as in_url
 from f, p where strpos(p.u, f.k) > 0 or strpos(p.h, f.k) > 0
 group by 1, 2
 """
+
+WRONG_PRODUCT_LINKS_SQL = f"""
+with f as ({FILTER_CODES_SQL}),
+l as (select line_id, code, url from ({PARSE_LINK_LINES_SQL}) p
+      where status = 'HTTP' and strpos({_clean('url')}, {_clean('code')}) = 0),
+o as (select l.url, list_sort(list(distinct f.code)) as other_codes
+      from (select distinct url from l) l, f where {_boundary('lower(l.url)', 'lower(f.code)')} group by l.url)
+select line_id, l.code, url, other_codes from l join o using (url)
+"""
+
+WITH_PLACEHOLDERS_SQL = f"""
+with f as ({FILTER_CODES_SQL}), s as ({SELECT_LINKS_LOOSE_SQL}),
+e as (select code, arg_min(error, (fetched_at, error)) as err from search_hits where error is not null group by code)
+select code, url, 'FOUND' as status from s
+union all
+select f.code, case when err is not null then 'ERROR: ' || err else 'NOT_FOUND' end,
+       case when err is not null then 'ERROR' else 'NOT_FOUND' end
+from f left join e using (code) where f.code not in (select code from s)
+"""
+
+LINK_COUNTS_SQL = f"""
+select f.code, count(h.code)::bigint as matches from ({FILTER_CODES_SQL}) f
+left join (select code from search_hits where site is null
+           and (strpos({_clean('href')}, {_clean('code')}) > 0 or strpos({_clean('title')}, {_clean('code')}) > 0
+                or strpos({_clean('snippet')}, {_clean('code')}) > 0)) h on f.code = h.code
+group by f.code
+"""

@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 
 def _quote_field(c: Column) -> Column:
-    """Minimal quoting of a tab-separated field: only when it holds a tab,
-    a quote or a line break; quotes are doubled."""
-    c = F.coalesce(c, F.lit(""))
+    """Minimal quoting of a tab-separated field: only when it holds a tab or a
+    quote; quotes are doubled.  Line breaks become one blank, as each row must
+    stay one line."""
+    c = F.regexp_replace(F.coalesce(c, F.lit("")), "[\r\n]+", " ")
     return F.when(
-        c.rlike('[\t"\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        c.rlike('[\t"]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     ).otherwise(c)
 
 
+def image_row_text() -> Column:
+    """``sku``, ``name`` and ``image`` as one tab-separated line."""
+    return F.concat_ws("\t", *[_quote_field(F.col(c)) for c in ("sku", "name", "image")])
+
+
 def write_lines(df: DataFrame, text: Column, order: list[Column], path: str) -> None:
     """Write one text line per row, in ``order``."""
     df.select(text.alias("value"), *[o.alias(f"_o{i}") for i, o in enumerate(order)]).orderBy(
@@ -36,7 +42,7 @@ def write_image_row_file(rows: DataFrame, path: str, order: list[Column]) -> Non
     """Header ``SKU<TAB>Name<TAB>Image_URL`` then one row per line, in order."""
     spark = rows.sparkSession
     body = rows.select(
-        F.concat_ws("\t", _quote_field(F.col("sku")), _quote_field(F.col("name")), _quote_field(F.col("image"))).alias("value"),
+        image_row_text().alias("value"),
         F.lit(1).alias("_h"),
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
     )

@@ -84,3 +84,47 @@ def test_catalogue_job_writes_every_file(spark, data_root):
     links = _read_text_dir(os.path.join(out, "links"))
     assert all(len(line.split("\t")) >= 2 for line in links)
     assert nested.filter(F.size("images") == 0).count() == 0
+
+
+def test_publish_images_and_product_table(spark):
+    lines = spark.createDataFrame(
+        [(1, "AB-1\tx\thttp://i/ab-1.jpg"), (2, "AB-1\tx\thttp://i/ab-1-b.jpg"), (3, "CD-2\tx\thttp://i/cd-2.jpg")],
+        "line_id long, line string")
+    docs = spark.createDataFrame(
+        [(1, "a", '[{"sku": "AB-1", "images": ["http://i/old.jpg", "http://i/ab-1.jpg"]}, {"sku": "EF-3", "images": ["e"]}]'),
+         (2, "b", "[cut off")], "doc_id long, path string, body string")
+    root, out = tempfile.mkdtemp(prefix="skulens-release-"), tempfile.mkdtemp(prefix="skulens-job-")
+    lines.write.parquet(os.path.join(root, "image_lines.parquet"))
+    docs.write.parquet(os.path.join(root, "image_docs.parquet"))
+    merged = jobs.run_publish_images(spark, root, os.path.join(out, "release"))
+    assert sorted(map(tuple, merged.collect())) == [
+        ("AB-1", ["http://i/old.jpg", "http://i/ab-1.jpg", "http://i/ab-1-b.jpg"], ["http://i/ab-1-b.jpg"], ["http://i/old.jpg"], "grown"),
+        ("CD-2", ["http://i/cd-2.jpg"], ["http://i/cd-2.jpg"], [], "new"),
+        ("EF-3", ["e"], [], ["e"], "same"),
+    ]
+    assert [r["doc_id"] for r in spark.read.parquet(os.path.join(out, "release", "bad_documents")).collect()] == [2]
+
+    jobs.run_merge_product_table(spark, None, docs, os.path.join(out, "one"))
+    later = spark.createDataFrame([(3, "c", '[{"sku": "ef-3", "images": ["f", "e"]}]')], docs.schema)
+    table = jobs.run_merge_product_table(spark, os.path.join(out, "one", "products"), later, os.path.join(out, "two"))
+    assert sorted(map(tuple, table.collect())) == [
+        ("AB-1", ["http://i/old.jpg", "http://i/ab-1.jpg"], 1), ("EF-3", ["e", "f"], 2)]
+
+
+def test_malformed_link_lines_are_set_aside(spark):
+    root, out = tempfile.mkdtemp(prefix="skulens-links-"), tempfile.mkdtemp(prefix="skulens-job-")
+    rows = [(1, "a", 1, "AB-1\thttp://x"), (2, "a", 2, "no tab"), (3, "a", 3, " "), (4, "b", 1, "CD-2 http://y")]
+    spark.createDataFrame(rows, "line_id long, src_file string, line_no long, line string") \
+        .write.parquet(os.path.join(root, "link_lines.parquet"))
+    jobs.run_validate_link_files(spark, root, os.path.join(out, "checked"))
+    malformed = spark.read.parquet(os.path.join(out, "checked", "malformed"))
+    assert sorted(map(tuple, malformed.collect())) == [("a", 2, "no tab"), ("b", 1, "CD-2 http://y")]
+
+
+def test_audit_and_nesting_fail_without_rows(spark):
+    out = tempfile.mkdtemp(prefix="skulens-job-")
+    docs = spark.createDataFrame([], "doc_id long, path string, body string")
+    with pytest.raises(ValueError):
+        jobs.run_nested_output_audit(spark, docs, os.path.join(out, "audit"))
+    with pytest.raises(ValueError):
+        jobs.run_nest_image_file(spark, spark.createDataFrame([], "line_id long, line string"), os.path.join(out, "nested"))
