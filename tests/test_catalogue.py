@@ -149,9 +149,9 @@ def test_hero_yield_by_site_on_built_tables(spark):
     root = tempfile.mkdtemp(prefix="skulens-catalogue-")
     _write_tables(spark, root)
     got = sorted(tuple(r) for r in pages.hero_yield_by_site(spark, root).collect())
-    # shop.example: three chosen links, all with a page; GH-0001's latest page has
+    # shop.example: five chosen links, JK-0002 without a stored web page; GH-0001's latest page has
     # no image and CD-5678's share image is a logo without the code.
-    assert got == [("shop.example", 1, 3, 3, 2, 1), ("www.store.test", 2, 1, 1, 1, 1)]
+    assert got == [("shop.example", 1, 5, 4, 3, 2), ("www.store.test", 2, 1, 1, 1, 1)]
 
 
 def test_image_rows_on_built_tables(spark):
