@@ -3,8 +3,12 @@
 NN-descent: a neighbour of a neighbour is likely a neighbour.  The graph starts
 from vectors that lie close to each other in a few random orders; each round
 compares the neighbours of every vector with each other and keeps the best.
-Links above the threshold then join groups, and within a group every vector's
-list is enlarged to all members, so lists that were full lose nothing.
+Equal vectors go through the search as one.
+
+Links above the threshold join groups.  A list that holds links only may have
+had no room for more, so the groups of such vectors search again, for
+neighbours outside their own group, until no list is full of links.  Within a
+group all vectors are compared, so the counts of links are exact there.
 """
 
 from __future__ import annotations
@@ -62,21 +66,25 @@ def _matrix(units: pd.Series | list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(u) for u in units])
 
 
-def _best(ids: np.ndarray, likeness: np.ndarray, count: int) -> pd.DataFrame:
-    """The ``count`` most similar others of each row of a square matrix."""
-    np.fill_diagonal(likeness, -2)
+def _best(ids: np.ndarray, groups: np.ndarray, likeness: np.ndarray, count: int) -> pd.DataFrame:
+    """The ``count`` most similar vectors of other groups for each row of a
+    square matrix."""
+    likeness[groups[:, None] == groups] = -2
     count = min(count, len(ids) - 1)
     if count < 1:
         return pd.DataFrame({"a": ids[:0], "b": ids[:0], "likeness": likeness[:0, 0]})
     near = np.argpartition(-likeness, count - 1, axis=1)[:, :count]
-    return pd.DataFrame(
+    best = pd.DataFrame(
         {"a": np.repeat(ids, count), "b": ids[near].ravel(), "likeness": np.take_along_axis(likeness, near, axis=1).ravel()}
     )
+    return best[best["likeness"] > -2]
 
 
-def _first_graph(units: DataFrame, number: int) -> DataFrame:
+def _first_graph(units: DataFrame, number: int, grouped: bool) -> DataFrame:
     """Neighbours within stretches of one random order.  Vectors are sorted by
-    the sides of random planes they lie on; ties are cut like other rows."""
+    the sides of random planes they lie on; ties are cut like other rows.  Of a
+    group that is ``grouped`` already, one vector stands for those on the same
+    sides, another one in each order, so that a large group fills no stretch."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -93,9 +101,13 @@ def _first_graph(units: DataFrame, number: int) -> DataFrame:
             for start in range(0, len(rows), STRETCH):
                 for _, part in rows.iloc[start : start + STRETCH].groupby(["label", rows["unit"].str.len()]):
                     x = _matrix(part["unit"])
-                    yield _best(part["id"].to_numpy(), x @ x.T, NEIGHBOURS)
+                    yield _best(part["id"].to_numpy(), part["component"].to_numpy(), x @ x.T, NEIGHBOURS)
 
-    placed = units.mapInPandas(place, "id long, label string, unit binary, place long")
+    columns = units.select("id", "label", "unit", "component")
+    placed = columns.mapInPandas(place, "id long, label string, unit binary, component long, place long")
+    if grouped:
+        one = F.min(F.struct(F.xxhash64(F.lit(number), "id").alias("turn"), "id", "unit")).alias("one")
+        placed = placed.groupBy("label", "component", "place").agg(one).select("one.id", "label", "one.unit", "component", "place")
     ordered = placed.repartitionByRange("label", "place", "id").sortWithinPartitions("label", "place", "id")
     return ordered.mapInPandas(compare, _PAIR)
 
@@ -115,19 +127,51 @@ def _neighbours_of_neighbours(graph: DataFrame, units: DataFrame) -> DataFrame:
         for rows in batches:
             found = []
             for members in rows["members"]:
-                ids = np.array([m["id"] for m in members])
+                ids, groups = np.array([m["id"] for m in members]), np.array([m["component"] for m in members])
                 x = _matrix([m["unit"] for m in members])
-                found.append(_best(ids, x @ x.T, NEIGHBOURS))
+                found.append(_best(ids, groups, x @ x.T, NEIGHBOURS))
             if found:
                 yield pd.concat(found)
 
     ends = graph.select("a", F.col("b").alias("id")).union(graph.select("a", "a").distinct())
-    gathered = ends.join(units.select("id", "unit"), "id").groupBy("a").agg(F.collect_list(F.struct("id", "unit")).alias("members"))
+    member = F.struct("id", "unit", "component")
+    gathered = ends.join(units.select("id", "unit", "component"), "id").groupBy("a").agg(F.collect_list(member).alias("members"))
     return gathered.select("members").mapInPandas(compare, _PAIR)
 
 
+def _neighbours(units: DataFrame, threshold: float, grouped: bool) -> DataFrame:
+    """The best neighbours of every vector outside its ``component``."""
+    start = _first_graph(units, 0, grouped)
+    for number in range(1, ORDERS):
+        start = start.union(_first_graph(units, number, grouped))
+    graph, _ = materialize(_shortened(start), "neighbours")
+    total, linked = units.count(), graph.filter(F.col("likeness") >= threshold).count()
+    for _ in range(MAX_ROUNDS):
+        graph, _ = materialize(_shortened(graph.union(_neighbours_of_neighbours(graph, units))), "neighbours")
+        before, linked = linked, graph.filter(F.col("likeness") >= threshold).count()
+        if linked - before <= LEAST_GAIN * total:
+            break
+    return graph
+
+
+def _groups(units: DataFrame, threshold: float) -> DataFrame:
+    """``(id, component)`` of the vectors that have a link."""
+    searching, links, groups = units.withColumn("component", F.col("id")), None, None
+    while True:
+        found = _neighbours(searching, threshold, links is not None).filter(F.col("likeness") >= threshold)
+        links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
+        groups = connected_components(links).withColumnRenamed("node", "id")
+        full = found.groupBy("a").agg(F.count(F.lit(1)).alias("links")).filter(F.col("links") >= NEIGHBOURS)
+        crowded = full.select(F.col("a").alias("id")).join(groups, "id").select("component").distinct()
+        searching, _ = materialize(units.join(groups.join(crowded, "component"), "id"), "crowded-vectors")
+        # A group that is alone under its label has nothing left to find.
+        if searching.groupBy("label").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").isEmpty():
+            return groups
+
+
 def _count_links(units: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """For every member of a group, how many others of it are similar enough.
+    """For every member of a group, how many rows with another vector of it are
+    similar enough.
     Groups are cut into blocks, and pairs of blocks are compared as matrices
     that give counts only."""
 
@@ -135,21 +179,21 @@ def _count_links(units: DataFrame, groups: DataFrame, threshold: float) -> DataF
         for rows in batches:
             for left, right in zip(rows["left"], rows["right"], strict=True):
                 ids = np.array([m["id"] for m in left])
-                others = np.array([m["id"] for m in right])
+                others, copies = np.array([m["id"] for m in right]), np.array([m["copies"] for m in right])
                 close = _matrix([m["unit"] for m in left]) @ _matrix([m["unit"] for m in right]).T >= threshold
-                yield pd.DataFrame({"id": ids, "links": (close & (ids[:, None] != others)).sum(axis=1)})
+                yield pd.DataFrame({"id": ids, "links": (close & (ids[:, None] != others)) @ copies})
 
     members = units.join(groups, "id")
     blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     cut = (
         members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .groupBy("component", "block").agg(F.collect_list(F.struct("id", "unit")).alias("members"))
+        .groupBy("component", "block").agg(F.collect_list(F.struct("id", "unit", "copies")).alias("members"))
     )
     cut, _ = materialize(cut, "vector-blocks")
     left = cut.select("component", F.col("members").alias("left"))
     right = cut.select("component", F.col("members").alias("right"))
     return left.join(right, "component").select("left", "right").mapInPandas(compare, "id long, links long").groupBy("id").agg(
-        F.sum("links").alias("n_links")
+        F.sum("links").alias("others")
     )
 
 
@@ -169,18 +213,13 @@ def linked_vectors(
     its own.  Other columns are ignored.
     """
     units, _ = materialize(_unit(vectors, id_column, vector_column, label_column), "unit-vectors")
-    start = _first_graph(units, 0)
-    for number in range(1, ORDERS):
-        start = start.union(_first_graph(units, number))
-    graph, _ = materialize(_shortened(start), "neighbours")
-    total, linked = units.count(), graph.filter(F.col("likeness") >= threshold).count()
-    for _ in range(MAX_ROUNDS):
-        graph, _ = materialize(_shortened(graph.union(_neighbours_of_neighbours(graph, units))), "neighbours")
-        before, linked = linked, graph.filter(F.col("likeness") >= threshold).count()
-        if linked - before <= LEAST_GAIN * total:
-            break
-    groups = connected_components(graph.filter(F.col("likeness") >= threshold).select("a", "b")).withColumnRenamed("node", "id")
-    links = _count_links(units, groups, threshold).join(groups, "id")
+    same = ["label", "unit"]
+    distinct, _ = materialize(units.groupBy(*same).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    groups = _groups(distinct, threshold)
+    judged = distinct.join(groups, "id", "left").join(_count_links(distinct, groups, threshold), "id", "left").select(
+        *same, (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
+    )
+    links, _ = materialize(units.join(judged, same).select("id", "n_links", "component"), "vector-links")
     rows = vectors.select(F.col(id_column).cast("long").alias("id")).join(links, "id", "left")
     component = F.coalesce("component", "id")
     return rows.select(

@@ -76,3 +76,14 @@ def test_vector_links_equal_brute_force(spark):
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values())
     assert found.filter(F.col("n_links") > 0).count() > 0
+
+
+def test_tight_groups_keep_their_links_with_each_other(spark):
+    random = np.random.default_rng(3)
+    first = np.eye(16)[0]
+    second = 0.95 * first + np.sqrt(1 - 0.95**2) * np.eye(16)[1]
+    near = np.repeat([first, second], 10, axis=0) + random.standard_normal((20, 16)) * 0.002
+    same = [(100 + i, [1.0] * 16, 2) for i in range(600)]
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(near)] + same
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (19, 0) for i in range(20)} | {i: (599, 100) for i in range(100, 700)}
