@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skulens.llm.mixing import length_topic, mix_documents, token_count
+from skulens.llm.mixing import MIX_SIZE, length_topic, mix_documents, token_count
 from skulens.llm.ngram_join import near_duplicates
 from skulens.llm.piece_tokens import default_model, encode_texts
 from skulens.llm.quality_rules import judge_quality
@@ -38,15 +38,21 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample that gives rare sources, languages and kinds of text more weight."""
+    """A sample that gives rare sources, languages and kinds of text more weight;
+    ``copies`` says how often it holds each document."""
     sized = docs.withColumn("_tokens", token_count("text")).withColumn("_topic", length_topic("_tokens"))
-    return mix_documents(sized, ("source", "lang", "_topic"), "_tokens").filter("sampled").select(docs.columns)
+    mixed = mix_documents(sized, ("source", "lang", "_topic"), "_tokens", size=MIX_SIZE)
+    return mixed.filter("sampled").select(*docs.columns, "copies")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text they stand for."""
-    coded = encode_texts(docs, default_model())
-    return coded.select("doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.col("decoded").alias("text"))
+    """Token ids of each document, the text they stand for, and how often the
+    mix holds them."""
+    named = docs.withColumn("_document", F.struct("doc_id", "copies"))
+    coded = encode_texts(named, default_model(), "_document")
+    return coded.select(
+        "_document.doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.col("decoded").alias("text"), "_document.copies"
+    )
 
 
 STAGES = [

@@ -17,6 +17,8 @@ EXPONENT = 0.9
 # Fitting ends when every share is within this factor of its target.
 TOLERANCE = 0.001
 MAX_SWEEPS = 50
+# Tokens of the training mix as a share of the corpus.
+MIX_SIZE = 1.0
 _BITS = 1 << 53
 
 
@@ -79,16 +81,20 @@ def mix_documents(
     id_column: str = "doc_id",
     targets: Mapping[str, Mapping[str, float]] | None = None,
     seed: int = 1,
+    size: float | None = None,
 ) -> DataFrame:
     """``docs`` with ``weight`` (how much of its tokens a document should give
-    compared with an even sample), ``probability`` and ``sampled``.
+    compared with an even sample), ``probability``, ``sampled`` and ``copies``
+    (how often the sample holds the document).
 
     Tokens are summed for each combination of the ``margins``, the sums are
     fitted to the ``targets`` (shares by value for each margin; by default
-    EXPONENT sets them), and each document is drawn with a probability in
-    proportion to its combination's fitted share over its real one.  The
-    combination that needs most is taken whole, so no document is needed twice.
-    The draw depends on the id and ``seed`` alone: a second run draws the same
+    EXPONENT sets them), and each document is wanted in proportion to its
+    combination's fitted share over its real one.  ``size`` is the sample's
+    share of all tokens.  Where a combination has too few documents for it, all
+    are drawn and ``copies`` says how often each is repeated, so a small
+    combination takes nothing from the others.  Without a ``size`` the sample
+    is the largest one that repeats no document.  The draw depends on the id and ``seed`` alone: a second run draws the same
     documents, and rows that repeat an id are drawn together.
 
     A null margin is a value of its own, named by an empty string in
@@ -97,7 +103,7 @@ def mix_documents(
     """
     targets = targets or {}
     keys = [f"_{m}" for m in margins]
-    keyed = docs.drop("weight", "probability", "sampled").withColumns(
+    keyed = docs.drop("weight", "probability", "sampled", "copies").withColumns(
         {k: F.coalesce(F.col(m).cast("string"), F.lit("")) for k, m in zip(keys, margins, strict=True)}
     )
     cells, _ = materialize(
@@ -107,23 +113,28 @@ def mix_documents(
     total = cells.agg(F.sum("tokens").alias("all"))
     ratio = fitted.join(F.broadcast(total)).select(*keys, (F.col("weight") * F.col("all") / F.col("tokens")).alias("weight"))
     ratio, _ = materialize(ratio, "cell-weights")
-    most = ratio.agg(F.max("weight").alias("most"))
-    chances = ratio.join(F.broadcast(most)).withColumn("probability", F.col("weight") / F.col("most")).drop("most")
+    if size is None:
+        most = ratio.agg(F.max("weight").alias("most"))
+        chances = ratio.join(F.broadcast(most)).withColumn("_wanted", F.col("weight") / F.col("most")).drop("most")
+    else:
+        chances = ratio.withColumn("_wanted", F.col("weight") * F.lit(float(size)))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(_BITS)) / F.lit(float(_BITS))
     empty = F.coalesce(F.col(tokens_column), F.lit(0)) <= 0
     return (
         keyed.join(chances, keys, "left")
         .withColumn("weight", F.when(empty, 1.0).otherwise(F.coalesce("weight", F.lit(0.0))))
-        .withColumn("probability", F.when(empty, 1.0).otherwise(F.coalesce("probability", F.lit(0.0))))
+        .withColumn("_wanted", F.when(empty, 1.0).otherwise(F.coalesce("_wanted", F.lit(0.0))))
+        .withColumn("probability", F.least("_wanted", F.lit(1.0)))
         .withColumn("sampled", draw < F.col("probability"))
-        .drop(*keys)
+        .withColumn("copies", F.floor("_wanted") + (draw < F.col("_wanted") - F.floor("_wanted")).cast("long"))
+        .drop("_wanted", *keys)
     )
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its chance in a training mix that favours rare
-    sources, languages and kinds of text, and whether it is drawn."""
+    sources, languages and kinds of text, and how often the mix holds it."""
     docs = spark.read.parquet(table_path(folder, "documents")).select(
         "doc_id", "source", "lang", token_count("text").alias("n_tokens")
     )
-    return mix_documents(docs.withColumn("topic", length_topic("n_tokens")), ("source", "lang", "topic"))
+    return mix_documents(docs.withColumn("topic", length_topic("n_tokens")), ("source", "lang", "topic"), size=MIX_SIZE)

@@ -53,6 +53,17 @@ def test_mix_meets_all_targets(spark):
     assert again == mixed["sampled"].sum()
 
 
+def test_a_small_combination_takes_nothing_from_the_others(spark):
+    rows = [(i, "web", "en", 1000) for i in range(2000)] + [(9000, "letters", "la", 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
+    targets = {"source": {"web": 0.99, "letters": 0.01}, "lang": {"en": 0.99, "la": 0.01}}
+    mixed = mix_documents(docs, ("source", "lang"), targets=targets, size=1.0).toPandas().set_index("doc_id")
+    assert mixed["sampled"].mean() > 0.97 and (mixed["sampled"] == (mixed["copies"] > 0)).all()
+    tokens = mixed["copies"] * mixed["n_tokens"]
+    assert tokens.sum() == pytest.approx(2_000_020, rel=0.02)
+    assert tokens[9000] / tokens.sum() == pytest.approx(0.01, rel=0.05)
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(5)
     centres = random.standard_normal((60, 16))
