@@ -25,7 +25,10 @@ ANCHOR_WORDS = 5
 
 def _anchors(single: np.ndarray, size: int) -> np.ndarray:
     """The anchor of the passage at each place: the least hash of its
-    ANCHOR_WORDS-word runs, cut to 48 bits, as it only picks candidates."""
+    ANCHOR_WORDS-word runs, cut to 48 bits, as it only picks candidates.  Fewer
+    words than a passage has give none."""
+    if len(single) < size:
+        return np.empty(0, dtype=np.int64)
     least, reach, span = sequence_hashes(single, ANCHOR_WORDS), 1, size - ANCHOR_WORDS + 1
     while reach < span:
         step = min(reach, span - reach)
