@@ -108,9 +108,9 @@ def find_secrets(
 
     The known forms of ``FORMS`` are found leftmost first and without overlap
     within a kind.  A string of 20 or more letters, digits and ``+/_=-`` is
-    found too when a window of 20 characters has the entropy of its class, the
-    string is not one of the ``allowed`` patterns and no known form overlaps
-    it.  A null or empty text has no secrets; rows that repeat are alike.
+    found too when a window of 20 characters has the entropy of its class and
+    the string is not one of the ``allowed`` patterns.  Such strings are looked
+    for in what the known forms leave over, so none overlaps them.  A null or empty text has no secrets; rows that repeat are alike.
     ``spans_column`` replaces a column of that name.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -119,19 +119,32 @@ def find_secrets(
         return _positions(text, pattern, name, rank, lambda m: F.length(F.regexp_extract(m, pattern, group)) >= least)
 
     known = F.concat(*[form(*f, rank) for rank, f in enumerate(FORMS)])
-    random = _positions(text, _CANDIDATE, ENTROPY_KIND, len(FORMS), lambda m: _looks_random(m, allowed))
-
-    def apart(span: Column) -> Column:
-        return ~F.exists("_known", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-
+    random = _positions(F.col("_rest"), _CANDIDATE, ENTROPY_KIND, len(FORMS), lambda m: _looks_random(m, allowed))
     return (
-        docs.withColumn("_known", known)
+        docs.withColumn("_known", F.array_sort(known))
+        .withColumn("_rest", _blanked(text, F.col("_known")))
         .withColumn("_random", random)
-        .withColumn(spans_column, F.array_sort(F.concat("_known", F.filter("_random", apart))))
-        .drop("_known", "_random")
+        .withColumn(spans_column, F.array_sort(F.concat("_known", "_random")))
+        .drop("_known", "_rest", "_random")
     )
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with a blank for every character of the sorted spans."""
+
+    def step(state: Column, span: Column) -> Column:
+        start = F.greatest(state["at"], span["start"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        blanks = F.repeat(F.lit(" "), F.greatest(F.lit(0), span["end"] - start))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], gap, blanks).alias("text"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+
+
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span of :func:`find_secrets` blotted out."""
 
