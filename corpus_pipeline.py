@@ -3,6 +3,9 @@
 Each stage is a function of the session, the documents that the stage before
 kept, and the folder of the tables.  Its result is stored as Parquet and read
 again for the next stage.
+
+Every row is a document of its own, also where ids are null or repeat: it is
+judged by its own text, and of exact copies under one id one stays.
 """
 
 from __future__ import annotations
@@ -20,15 +23,20 @@ from skulens.sources.tables import table_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    kept = judge_quality(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules, with a ``row`` number of their own.
+    Rows are told apart by id and text; the rules judge equal ones alike."""
+    keyed = docs.withColumn("_judged", F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text", "lang").cast("string")))
+    kept = judge_quality(keyed, "_judged").filter("kept").select("_judged")
+    return keyed.join(kept, "_judged", "left_semi").select(*docs.columns, F.monotonically_increasing_id().alias("row"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    kept = near_duplicates(docs).filter("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of every group of near duplicates; one
+    without an id only where the whole group has none."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    groups = near_duplicates(docs, "row").join(docs.select("row", "doc_id"), "row")
+    kept = groups.groupBy("component_id").agg(first).select("first.row")
+    return docs.join(kept, "row", "left_semi").select(docs.columns).drop("row")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +49,8 @@ def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample that gives rare sources, languages and kinds of text more weight;
     ``copies`` says how often it holds each document."""
     sized = docs.withColumn("_tokens", token_count("text")).withColumn("_topic", length_topic("_tokens"))
-    mixed = mix_documents(sized, ("source", "lang", "_topic"), "_tokens", size=MIX_SIZE)
+    keyed = sized.withColumn("_drawn", F.xxhash64("doc_id", "text"))  # else all without an id are drawn together
+    mixed = mix_documents(keyed, ("source", "lang", "_topic"), "_tokens", "_drawn", size=MIX_SIZE)
     return mixed.filter("sampled").select(*docs.columns, "copies")
 
 
