@@ -39,18 +39,24 @@ SHORT_FORMS = (
 NOTICES = SHORT_FORMS + (
     Notice("agpl", "gnu affero general public license", ("gnu",)),
     Notice("all-rights-reserved", "all rights reserved"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Notice("bsd", "redistribution and use in source and binary forms"),
     Notice("cc-by", "creative commons attribution 4 0 international", ("attribution", "4")),
     Notice("cc-by-nc", "creative commons attribution noncommercial"),
     Notice("cc-by-sa", "creative commons attribution sharealike"),
     Notice("cc0", "cc0 1 0 universal", ("cc0",)),
     Notice("gpl", "gnu general public license", ("gnu",)),
     Notice("lgpl", "gnu lesser general public license", ("gnu",)),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    Notice("mit", "permission is hereby granted free of charge"),
     Notice("mpl-2", "mozilla public license version 2", ("2",)),
-    Notice("unlicense", "free and unencumbered software released into the public domain"),
+    Notice("unlicense", "free and unencumbered software"),
 )
-LETTERS_PER_ERROR = 10  # a notice may have one wrong character for each so many
+LETTERS_PER_ERROR = 10  # a notice may have one wrong character for each so many,
+MOST_ERRORS = 3  # and no more than these: the time of a match grows steeply with them
+
+
+def errors_allowed(text: str) -> int:
+    return min(len(text) // LETTERS_PER_ERROR, MOST_ERRORS)
+
 
 _SEPARATE = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -67,7 +73,7 @@ class NoticeFinder:
     def __init__(self, notices: Sequence[Notice]):
         self.notices, self.patterns, seeds = notices, [], {}
         for number, notice in enumerate(notices):
-            padded, errors = f" {notice.text} ", len(notice.text) // LETTERS_PER_ERROR
+            padded, errors = f" {notice.text} ", errors_allowed(notice.text)
             self.patterns.append((regex.compile(f"(?b)(?:{regex.escape(padded, literal_spaces=True)}){{e<={errors}}}"), len(padded), errors))
             cuts = [len(padded) * i // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from skulens.llm.license_scan import LETTERS_PER_ERROR, NOTICES, Notice, NoticeFinder, document_licenses, find_notices
+from skulens.llm.license_scan import NOTICES, Notice, NoticeFinder, document_licenses, errors_allowed, find_notices
 
 SCHEMA = "doc_id long, text string, notices string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -50,7 +50,7 @@ def test_every_notice_within_its_errors_is_found():
         found = {p for _, p, *_ in finder.find(text)[1]}
         for other in plain:
             errors = least_errors(f" {text} ", f" {other.text} ")
-            assert (other.text in found) == (errors <= len(other.text) // LETTERS_PER_ERROR), (text, other.text)
+            assert (other.text in found) == (errors <= errors_allowed(other.text)), (text, other.text)
 
 
 @pytest.fixture(scope="module")
