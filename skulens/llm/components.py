@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skulens.operators.common import materialize
+from skulens.operators.common import drop_scratch, materialize
 
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -31,16 +31,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round links the larger neighbours of every node, then the smaller
     ones, to the smallest node in reach, until every node links straight to the
-    smallest of its component; the number of rounds grows with the logarithm of the number of nodes.  Rounds are tables
-    in the shared checkpoint folder.  No node's neighbours are gathered in one
+    smallest of its component; the number of rounds grows with the logarithm of
+    the number of nodes.  Rounds are tables in the shared checkpoint folder; each
+    is deleted once the next is written.  No node's neighbours are gathered in one
     row: the smallest comes from an aggregate and goes back by a join.
     Self-links, repeated links and links with a null end add nothing.
     """
     edges = edges.toDF("a", "b").filter("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).distinct()
+    before = None
     while True:
-        edges, _ = materialize(_towards_smallest(_towards_smallest(edges, True), False), "components")
+        edges, path = materialize(_towards_smallest(_towards_smallest(edges, True), False), "components")
+        if before:
+            drop_scratch(edges.sparkSession, before)
+        before = path
         ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("linked")).union(
             edges.select("b", F.lit(0), F.lit(1))
         )

@@ -1,8 +1,8 @@
 """Near-duplicate documents by a Jaccard join over word shingles.
 
-Shingles are ordered globally, rare ones first, and the space of shingles is
-cut into vertical fragments.  A pair's overlap is counted in each fragment on
-its own and summed over the fragments.
+Shingles are ordered globally, rare ones first, and this order is cut into
+fragments.  A pair's overlap is counted in each fragment on its own and summed
+over the fragments.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from skulens.llm.components import connected_components
 from skulens.llm.words import Words, chunks, list_array, mix, sequence_hashes, split_words
-from skulens.operators.common import materialize
+from skulens.operators.common import drop_scratch, materialize
 from skulens.sources.tables import table_path
 
-FRAGMENTS = 8  # vertical cuts of the shingle space
+FRAGMENTS = 10  # ranges of the global order: shingles of 2 or 3 documents, of 4 to 7, and so on
+# While blocks hold more open pairs than this for each of their rows, they are
+# first joined through one more member.
+PAIRS_PER_ROW = 8
 # The first look counts shingles of this share of the space; a document whose
 # unshared shingles there already exceed what a partner allows needs no more.
 FIRST_LOOK = 0.4
@@ -79,14 +82,19 @@ def _needed(n: str, percent: int) -> Column:
     return F.floor((F.col(n) * percent + 99) / 100)
 
 
-def _fragment(shingles: str, number: int) -> Column:
-    return F.filter(shingles, lambda x: F.pmod(x, F.lit(FRAGMENTS)) == number)
+def _cuts(ordered: str) -> Column:
+    """Where each fragment starts in a list of ``(docs, shingle)`` in global order."""
+
+    def rarer_than(docs: int) -> Column:
+        return F.size(F.filter(ordered, lambda x: x["docs"] < docs))
+
+    return F.array(*[rarer_than(2 << i) for i in range(FRAGMENTS)], F.size(ordered))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``(a, b)`` pairs whose sets are similar enough: partial
     overlaps are counted fragment by fragment, then summed per pair."""
-    cut = F.array(*[_fragment("shingles", i) for i in range(FRAGMENTS)])
+    cut = F.array(*[F.slice("shingles", F.col("cuts")[i] + 1, F.col("cuts")[i + 1] - F.col("cuts")[i]) for i in range(FRAGMENTS)])
     pieces = sets.select("id", "n", F.posexplode(cut).alias("fragment", "piece")).filter(F.size("piece") > 0)
     left = pieces.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("piece").alias("piece_a"))
     right = pieces.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("piece").alias("piece_b"))
@@ -111,6 +119,38 @@ def _may_link(other: str, percent: int) -> Column:
     return left >= needed
 
 
+def _stars(placed: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of one member of each block with those of other components.  It is
+    the member with the fewest shingles of its own, as it resembles the others
+    most; each turn picks another of those."""
+    own = (F.col("n") - F.col("shared")).alias("own")
+    hub = F.min(F.struct(own, F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "n", "shared", "at", "component")).alias("hub")
+    hubs = placed.groupBy("shingle").agg(hub).select(
+        "shingle", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("id", "n", "shared", "at", "component")]
+    )
+    return (
+        placed.join(hubs, "shingle").filter("component <> hub_component").filter(_may_link("hub", percent))
+        .select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct()
+    )
+
+
+def _open_blocks(blocks: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Rows of the blocks that still hold several components, with the number of
+    documents in the block and of pairs between different components that are
+    worth a look: those of documents that could link with one of their size."""
+    placed = blocks.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+    able = F.col("shared") - F.col("at") >= F.ceil(2 * percent * F.col("n") / (100 + percent))
+    parts = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("part"), F.count_if(able).alias("able"))
+    open_ = parts.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("parts"),
+        F.sum("part").alias("docs"),
+        F.expr("(sum(able) * sum(able) - sum(able * able)) div 2").alias("pairs"),
+    )
+    return placed.join(open_.filter("parts > 1").drop("parts"), "shingle")
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -126,14 +166,18 @@ def near_duplicates(
        partner and leaves (exact: those shingles count against every partner).
     3. The rest are ordered rare shingles first; partners must share one of
        the first few.  For each such shingle, all its documents are compared
-       with one of them, which joins large groups without comparing all pairs.
+       with the one that has the fewest shingles of its own, which joins large
+       groups without comparing all pairs.  This is repeated with other members
+       while many documents are still apart and links are found.
     4. Documents that share such a shingle and are still in different
        components are then compared with each other.
 
-    A null or empty text has no shingles and links with nothing.  Rows that
-    repeat an id belong to that id together; a null id gets a null component.
+    A null or empty text has no shingles and links with nothing.  Every row gets
+    a row.  One without an id gets a null component and links with nothing; rows
+    that repeat an id count as one document and are expected to repeat its text.
     Other columns are ignored.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles, _ = materialize(texts.mapInArrow(_profiles(size), "id long, n long, sum long, xor long"), "profiles")
     keys = ["n", "sum", "xor"]
@@ -150,10 +194,10 @@ def near_duplicates(
         .filter(F.col("n") - F.coalesce("alone", F.lit(0)) >= _needed("n", percent))
         .select("id", "n")
     )
-    open_, _ = materialize(open_, "open-classes")
+    open_, open_path = materialize(open_, "open-classes")
     sets = texts.join(open_.select("id"), "id", "left_semi").mapInArrow(_sets(size, 1), shingles)
     each = sets.select("id", F.explode("shingles").alias("shingle"))
-    each, _ = materialize(each, "shingles")
+    each, each_path = materialize(each, "shingles")
     common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
     ordered = (
         each.join(common, "shingle")
@@ -161,41 +205,43 @@ def near_duplicates(
         .join(open_, "id")
         .withColumn("spare", F.size("s") - _needed("n", percent) + 1)
         .filter("spare > 0")
-        .select("id", "n", F.size("s").alias("shared"), F.col("s.shingle").alias("shingles"), F.col("spare").cast("int").alias("spare"))
+        .select("id", "n", F.size("s").alias("shared"), _cuts("s").alias("cuts"), F.col("s.shingle").alias("shingles"), F.col("spare").cast("int").alias("spare"))
     )
-    ordered, _ = materialize(ordered, "ordered-sets")
+    ordered, ordered_path = materialize(ordered, "ordered-sets")
+
+    drop_scratch(spark, each_path)
 
     first_few = F.slice("shingles", F.lit(1), F.col("spare"))
     blocks = ordered.select("id", "n", "shared", F.posexplode(first_few).alias("at", "shingle"))
-    hubs = (
-        blocks.groupBy("shingle").agg(F.min(F.struct("id", "n", "shared", "at")).alias("hub"), F.count(F.lit(1)).alias("docs"))
-        .filter("docs > 1").select("shingle", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("id", "n", "shared", "at")])
-    )
-    stars = (
-        blocks.join(hubs, "shingle").filter("id <> hub_id").filter(_may_link("hub", percent))
-        .select(F.col("hub_id").alias("a"), F.col("id").alias("b")).distinct()
-    )
-    links, _ = materialize(_linked(stars, ordered, percent), "star-links")
-    joined = connected_components(links)
-
-    placed = blocks.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    left = placed.join(split.select("shingle"), "shingle")
-    left, _ = materialize(left, "open-blocks")
-    right = left.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "shared", "at", "component")])
+    placed, links, stale = blocks.withColumn("component", F.col("id")), None, []
+    while True:
+        stars = _stars(placed, percent, len(stale))
+        found, path = materialize(_linked(stars, ordered, percent), "star-links")
+        stale.append(path)
+        links = found if links is None else links.union(found)
+        components = connected_components(links)
+        placed, path = materialize(_open_blocks(blocks, components, percent), "open-blocks")
+        stale.append(path)
+        rows, pairs = placed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("pairs") / F.col("docs")), F.lit(0))).first()
+        if pairs <= PAIRS_PER_ROW * rows or found.isEmpty():
+            break
+    right = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "shared", "at", "component")])
     across = (
-        left.join(right, "shingle").filter("component < other_component").filter(_may_link("other", percent))
+        placed.join(right, "shingle").filter("component < other_component").filter(_may_link("other", percent))
         .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
     )
     components = connected_components(links.union(_linked(across, ordered, percent)))
+    for path in (open_path, ordered_path, *stale):
+        drop_scratch(spark, path)
 
     return (
         profiles.join(classes.withColumnRenamed("id", "smallest"), keys, "left")
         .join(components.withColumnRenamed("node", "smallest"), "smallest", "left")
-        .groupBy("id", "n").agg(F.min(F.coalesce("component", "smallest", "id")).alias("component_id"))
-        .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
+        .select(
+            F.col("id").alias(id_column),
+            F.col("n").alias("n_shingles"),
+            F.when(F.col("id").isNotNull(), F.coalesce("component", "smallest", "id")).alias("component_id"),
+        )
     )
 
 
