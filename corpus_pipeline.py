@@ -22,35 +22,47 @@ from skulens.operators.common import materialize
 from skulens.sources.tables import table_path
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to clash with no column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, with a ``row`` number of their own.
-    Rows are told apart by id and text; the rules judge equal ones alike."""
-    keyed = docs.withColumn("_judged", F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text", "lang").cast("string")))
-    kept = judge_quality(keyed, "_judged").filter("kept").select("_judged")
-    return keyed.join(kept, "_judged", "left_semi").select(*docs.columns, F.monotonically_increasing_id().alias("row"))
+    """Documents that pass the quality rules, with a last column that numbers the
+    rows.  Rows are told apart by id and text; the rules judge equal ones alike."""
+    judged, row = _free_name(docs, "judged"), _free_name(docs, "row")
+    keyed = docs.withColumn(judged, F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text", "lang").cast("string")))
+    kept = judge_quality(keyed, judged).filter("kept").select(judged)
+    return keyed.join(kept, judged, "left_semi").select(*docs.columns, F.monotonically_increasing_id().alias(row))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates; one
-    without an id only where the whole group has none."""
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    groups = near_duplicates(docs, "row").join(docs.select("row", "doc_id"), "row")
-    kept = groups.groupBy("component_id").agg(first).select("first.row")
-    return docs.join(kept, "row", "left_semi").select(docs.columns).drop("row")
+    without an id only where the whole group has none.  The last column of
+    ``docs`` numbers its rows and goes."""
+    row = docs.columns[-1]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
+    groups = near_duplicates(docs, row).join(docs.select(row, "doc_id"), row)
+    kept = groups.groupBy("component_id").agg(first).select(f"first.{row}")
+    return docs.join(kept, row, "left_semi").select(docs.columns[:-1])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts blotted out."""
-    clean = find_secrets(docs, spans_column="_secrets").withColumn("text", redacted(F.col("text"), F.col("_secrets")))
+    secrets = _free_name(docs, "secrets")
+    clean = find_secrets(docs, spans_column=secrets).withColumn("text", redacted(F.col("text"), F.col(secrets)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample that gives rare sources, languages and kinds of text more weight;
     ``copies`` says how often it holds each document."""
-    sized = docs.withColumn("_tokens", token_count("text")).withColumn("_topic", length_topic("_tokens"))
-    keyed = sized.withColumn("_drawn", F.xxhash64("doc_id", "text"))  # else all without an id are drawn together
-    mixed = mix_documents(keyed, ("source", "lang", "_topic"), "_tokens", "_drawn", size=MIX_SIZE)
+    tokens, topic, drawn = (_free_name(docs, name) for name in ("tokens", "topic", "drawn"))
+    sized = docs.withColumn(tokens, token_count("text")).withColumn(topic, length_topic(tokens))
+    keyed = sized.withColumn(drawn, F.xxhash64("doc_id", "text"))  # else all without an id are drawn together
+    mixed = mix_documents(keyed, ("source", "lang", topic), tokens, drawn, size=MIX_SIZE)
     return mixed.filter("sampled").select(*docs.columns, "copies")
 
 
