@@ -28,7 +28,7 @@ from skulens.sources.tables import table_path
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a blank in pieces
 # Encoded parts that a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 100_000
 # Newly met parts of each Arrow batch that are compared with the library.
 CHECKED_PARTS = 1000
 # Longer parts keep their agenda as a heap.
