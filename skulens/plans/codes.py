@@ -3,9 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skulens.operators import codes as C
+from skulens.operators.common import scratch_path, with_global_position
 from skulens.sources.tables import read_table, site_list
+from skulens.sources.versions import read_in_force, replace_table
+
+
+def filter_list_in_place(spark: SparkSession, address: str) -> None:
+    """Replace the code list in force at ``address`` (``position``, ``code``) by
+    its usable codes, each once and in the order of first sight, numbered anew."""
+    lines = read_in_force(spark, address).select(F.col("position").alias("line_id"), F.col("code").alias("raw"))
+    replace_table(with_global_position(C.filter_codes(lines), [F.col("first_line_id")]).select("position", "code"), address)
+
+
+def run_replace_code_list(spark: SparkSession, root: str, address: str) -> DataFrame:
+    """Put the raw code lines in force at ``address``, filter the list there, and
+    read it as the next step would."""
+    lines = read_table(spark, root, "code_lines")
+    replace_table(with_global_position(lines, [F.col("line_id")]).select("position", F.col("raw").alias("code")), address)
+    filter_list_in_place(spark, address)
+    return read_in_force(spark, address)
+
+
+def replace_code_list(spark: SparkSession, root: str) -> DataFrame:
+    """The filtered code list, read back from an address where it has replaced
+    the raw one."""
+    return run_replace_code_list(spark, root, scratch_path(spark, "code-list"))
 
 
 def usable_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +114,10 @@ select (row_number() over (order by first_line_id))::int as position, code, leng
 from ({FILTER_CODES_SQL}) f order by first_line_id limit 10
 """
 
+REPLACED_CODE_LIST_SQL = f"""
+select row_number() over (order by first_line_id) as position, code from ({FILTER_CODES_SQL}) f
+"""
+
 PLAN_SEARCHES_SQL = f"""
 select f.code, d.domain, d.priority::int as priority, 'site:' || d.domain || ' ' || f.code as query
 from ({FILTER_CODES_SQL}) f,

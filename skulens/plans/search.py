@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skulens.operators import containment as K
 from skulens.operators import cover as V
+from skulens.operators import many_codes as M
 from skulens.operators import search as S
 from skulens.plans.codes import FILTER_CODES_SQL, usable_codes
 from skulens.plans.links import PARSE_LINK_LINES_SQL, parsed_links
@@ -99,6 +100,12 @@ def containment_join(spark: SparkSession, root: str) -> DataFrame:
     return K.containment_join(usable_codes(spark, root), read_table(spark, root, "web_pages"))
 
 
+def approx_containment_join(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that mention a usable code, found with automata made for very many
+    codes, and compared with the pairs of the join on short windows."""
+    return M.checked_pairs(M.containment_search(usable_codes(spark, root), read_table(spark, root, "web_pages")), containment_join(spark, root))
+
+
 def containment_join_lower(spark: SparkSession, root: str) -> DataFrame:
     return K.containment_join_lower(usable_codes(spark, root), read_table(spark, root, "web_pages"))
 
@@ -198,7 +205,7 @@ from f left join e using (code) where f.code not in (select code from s)
 BROAD_LINK_FILE_SQL = f"""
 with f as ({FILTER_CODES_SQL}),
 m as (select h.code, coalesce(h.href, '') as url from search_hits h
-      where h.site is null and h.error is null and h.code in (select code from f)
+      where h.site is null and h.code in (select code from f)
         and (strpos({_clean('h.href')}, {_clean('h.code')}) > 0 or strpos({_clean('h.title')}, {_clean('h.code')}) > 0
              or strpos({_clean('h.snippet')}, {_clean('h.code')}) > 0)),
 n as (select code, count(*) as matches from m group by code),
