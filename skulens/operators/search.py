@@ -124,13 +124,16 @@ def restricted_link_file(codes: DataFrame, hits: DataFrame, domains: DataFrame,
 def broad_link_file(codes: DataFrame, hits: DataFrame) -> DataFrame:
     """Broad results that hold their code (punctuation-blind), plus placeholders.
 
+    A row of a failed search is a result like others, so ``matches`` is what
+    :func:`link_counts` counts.
+
     One aggregate gives each code's ``matches`` (its FOUND rows) and first
     error.  The results are joined once to that table of one row per code, so
     a hot code's rows can be split over tasks.  ``first_line_id``,
     ``fetched_at``, ``rank`` and ``href`` give the order of the file.
     """
     broad = hits.filter(F.col("site").isNull())
-    matching = F.col("error").isNull() & broad_match(F.col("code"), F.col("href"), F.col("title"), F.col("snippet"))
+    matching = broad_match(F.col("code"), F.col("href"), F.col("title"), F.col("snippet"))
     per_code = broad.groupBy("code").agg(
         F.count_if(matching).alias("matches"),
         F.min(F.when(F.col("error").isNotNull(), F.struct("fetched_at", "error"))).alias("_e"),
