@@ -13,15 +13,20 @@ sees the candidate hosts of a pass and how many codes each set of them carries.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skulens.functions import hosts as H
 from skulens.operators.common import bounded_broadcast, checkpoint_root, drop_scratch, materialize, with_running_total
 
-# Candidate hosts inspected per pass.  A code is carried by some set of them, so
-# a pass brings at most 2 ** 16 rows to the driver, however many codes there are.
-CANDIDATES_PER_PASS = 16
+# Candidate hosts inspected per pass, as bits of a few long columns.
+CANDIDATES_PER_PASS = 248
+BITS = 62
+# A code is carried by some set of the candidates.  A pass brings one row for each
+# such set to the driver; where there are more sets than this, half the candidates
+# must do.  Sixteen can't have more.
+MAX_SETS = 1 << 16
 
 
 def cover_edges(links: DataFrame, exclude: DataFrame | None, order_col: str = "pos") -> tuple[DataFrame, DataFrame]:
@@ -70,10 +75,10 @@ def greedy_cover(edges: DataFrame, universe: DataFrame, max_rounds: int | None =
         top = [(r["host"], int(r["n"]), r["first_pos"]) for r in top if r["n"] > 0]
         if not top:
             break
-        cands = top[:CANDIDATES_PER_PASS]
-        bound = top[CANDIDATES_PER_PASS] if len(top) > CANDIDATES_PER_PASS else None
+        cands, sets = _carrier_sets(remaining, top[:CANDIDATES_PER_PASS])
+        bound = top[len(cands)] if len(top) > len(cands) else None
         budget = None if max_rounds is None else max_rounds - len(picks)
-        chosen = _settle(remaining, cands, bound, budget)
+        chosen = _settle(sets, cands, bound, budget)
         picks.extend(chosen)
         chosen_df = spark.createDataFrame([(h,) for h, _ in chosen], "host string")
         covered = remaining.join(F.broadcast(chosen_df), "host").select("code").distinct()
@@ -91,22 +96,33 @@ def _key(host: str, n: int, first) -> tuple:
     return (-n, first, host)
 
 
-def _settle(remaining: DataFrame, cands: list, bound, budget: int | None) -> list[tuple[str, int]]:
+def _carrier_sets(remaining: DataFrame, cands: list) -> tuple[list, np.ndarray]:
+    """The candidates used, and how many uncovered codes each set of them
+    carries: the number, then one long for every BITS candidates."""
+    longs = [f"c{i}" for i in range(-(-len(cands) // BITS))]
+    rows = [(host, *(1 << i % BITS if i // BITS == k else 0 for k in range(len(longs)))) for i, (host, _, _) in enumerate(cands)]
+    bits = remaining.sparkSession.createDataFrame(rows, "host string, " + ", ".join(f"{c} long" for c in longs))
+    carriers = remaining.join(F.broadcast(bits), "host").groupBy("code").agg(*[F.bit_or(c).alias(c) for c in longs])
+    sets = carriers.groupBy(*longs).agg(F.count(F.lit(1)).alias("n")).select("n", *longs).limit(MAX_SETS + 1).collect()
+    if len(sets) > MAX_SETS:
+        return _carrier_sets(remaining, cands[: max(16, len(cands) // 2)])
+    return cands, np.array(sets, dtype=np.int64).reshape(len(sets), -1)
+
+
+def _settle(sets: np.ndarray, cands: list, bound, budget: int | None) -> list[tuple[str, int]]:
     """Rounds that the candidates settle exactly (at least one)."""
-    bits = remaining.sparkSession.createDataFrame([(h, 1 << i) for i, (h, _, _) in enumerate(cands)], "host string, bit int")
-    carriers = remaining.join(F.broadcast(bits), "host").groupBy("code").agg(F.bit_or("bit").alias("carriers"))
-    # Uncovered codes by the set of candidates that carry them.
-    left = {r["carriers"]: r["n"] for r in carriers.groupBy("carriers").agg(F.count(F.lit(1)).alias("n")).collect()}
+    left = sets[:, 0].copy()
+    carried = np.column_stack([sets[:, 1 + i // BITS] >> i % BITS & 1 for i in range(len(cands))])
+    gains = left @ carried
     out: list[tuple[str, int]] = []
-    while left and (budget is None or len(out) < budget):
-        keys = [
-            _key(host, sum(n for c, n in left.items() if c >> i & 1), first) for i, (host, _, first) in enumerate(cands)
-        ]
-        best = min(range(len(cands)), key=keys.__getitem__)
-        if bound is not None and keys[best] > _key(*bound):
+    while gains.any() and (budget is None or len(out) < budget):
+        best = min(range(len(cands)), key=lambda i: _key(cands[i][0], int(gains[i]), cands[i][2]))
+        if bound is not None and _key(cands[best][0], int(gains[best]), cands[best][2]) > _key(*bound):
             break
-        out.append((cands[best][0], -keys[best][0]))
-        left = {c: n for c, n in left.items() if not c >> best & 1}
+        out.append((cands[best][0], int(gains[best])))
+        hit = carried[:, best] > 0
+        gains = gains - left[hit] @ carried[hit]
+        left[hit] = 0
     return out
 
 
