@@ -80,6 +80,8 @@ def greedy_cover(edges: DataFrame, universe: DataFrame, max_rounds: int | None =
         budget = None if max_rounds is None else max_rounds - len(picks)
         chosen = _settle(sets, cands, bound, budget)
         picks.extend(chosen)
+        if bound is None:
+            break  # every host was a candidate, so no host adds a code any more
         chosen_df = spark.createDataFrame([(h,) for h, _ in chosen], "host string")
         covered = remaining.join(F.broadcast(chosen_df), "host").select("code").distinct()
         remaining, previous_path = remaining.join(covered, "code", "left_anti"), remaining_path
