@@ -31,8 +31,8 @@ def _versions(spark: SparkSession, address: str) -> dict[int, bool]:
     return {n: fs.exists(_path(spark, os.path.join(address, name, MARK))[1]) for n, name in numbers.items()}
 
 
-def replace_table(df: DataFrame, address: str) -> None:
-    """Put ``df`` in force at ``address``.  It may read the table that is in force
+def replace_table(df: DataFrame, address: str) -> str:
+    """Put ``df`` in force at ``address``, and return its version's folder.  It may read the table that is in force
     there.  Of two writers at a time, one fails where both take the same number."""
     spark = df.sparkSession
     number = max(_versions(spark, address), default=0) + 1
@@ -41,6 +41,7 @@ def replace_table(df: DataFrame, address: str) -> None:
     fs, mark = _path(spark, os.path.join(folder, MARK))
     if not fs.createNewFile(mark):
         raise FileExistsError(f"{folder} was put in force by another writer")
+    return folder
 
 
 def read_in_force(spark: SparkSession, address: str) -> DataFrame:
