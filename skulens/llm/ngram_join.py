@@ -84,17 +84,14 @@ def _needed(n: str, percent: int) -> Column:
 
 def _cuts(ordered: str) -> Column:
     """Where each fragment starts in a list of ``(docs, shingle)`` in global order."""
-
-    def rarer_than(docs: int) -> Column:
-        return F.size(F.filter(ordered, lambda x: x["docs"] < docs))
-
-    return F.array(*[rarer_than(2 << i) for i in range(FRAGMENTS)], F.size(ordered))
+    starts = f"transform(sequence(0, {FRAGMENTS - 1}), i -> size(filter({ordered}, x -> x.docs < shiftleft(2, i))))"
+    return F.expr(f"array_append({starts}, size({ordered}))")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``(a, b)`` pairs whose sets are similar enough: partial
     overlaps are counted fragment by fragment, then summed per pair."""
-    cut = F.array(*[F.slice("shingles", F.col("cuts")[i] + 1, F.col("cuts")[i + 1] - F.col("cuts")[i]) for i in range(FRAGMENTS)])
+    cut = F.expr(f"transform(sequence(0, {FRAGMENTS - 1}), i -> slice(shingles, cuts[i] + 1, cuts[i + 1] - cuts[i]))")
     pieces = sets.select("id", "n", F.posexplode(cut).alias("fragment", "piece")).filter(F.size("piece") > 0)
     left = pieces.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("piece").alias("piece_a"))
     right = pieces.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("piece").alias("piece_b"))
