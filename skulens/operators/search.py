@@ -63,6 +63,28 @@ def select_links(
     )
 
 
+def broad_offers(codes: DataFrame, links: DataFrame, hits: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Broad results for the listed codes that have none of the ``links``, as cover
+    edges ``(host, code, pos)``, and those codes.
+
+    A result counts if its link holds the code as a whole word.  Hosts lack user,
+    port and a leading 'www.'; those of the ``known`` domains drop out.  Repeated
+    results give one edge.
+    """
+    open_codes = codes.select("code", "first_line_id").join(links.select("code"), "code", "left_anti")
+    host = H.strip_www(F.substring_index(F.substring_index(H.netloc(F.col("href")), "@", -1), ":", 1))
+    offers = (
+        hits.filter(F.col("site").isNull() & F.col("href").startswith("http"))
+        .filter(contains_word(F.lower("href"), F.lower("code")))
+        .select("code", "fetched_at", "href", host.alias("host"))
+        .filter((F.col("host") != "") & ~F.col("host").contains("["))
+        .join(bounded_broadcast(known.select(H.strip_www(F.col("domain")).alias("host")).distinct()), "host", "left_anti")
+    )
+    place = F.struct("first_line_id", F.unix_micros("fetched_at").alias("fetched"), "href")
+    edges = offers.join(open_codes, "code").groupBy("host", "code").agg(F.min(place).alias("pos"))
+    return edges, open_codes.select("code")
+
+
 def first_errors(hits: DataFrame) -> DataFrame:
     """Per code, the error text of its earliest failed search (ties: smallest text)."""
     return (

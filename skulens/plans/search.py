@@ -96,6 +96,16 @@ def broad_search_host_cover(spark: SparkSession, root: str) -> DataFrame:
     return V.greedy_cover(edges, universe).select("round", "host", "new_codes", "covered")
 
 
+def new_search_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts worth adding to the search list: where broad search found the codes
+    that the restricted search left without a link, most new codes first."""
+    lists = read_table(spark, root, "site_lists").filter(F.col("list_name").isin("search", "exclude"))
+    edges, open_codes = S.broad_offers(usable_codes(spark, root), select_links(spark, root), hits(spark, root), lists)
+    return V.greedy_cover(edges, open_codes).select(
+        F.col("round").alias("position"), "host", "new_codes", F.col("covered").alias("reached"), F.col("universe").alias("open_codes")
+    )
+
+
 def containment_join(spark: SparkSession, root: str) -> DataFrame:
     return K.containment_join(usable_codes(spark, root), read_table(spark, root, "web_pages"))
 

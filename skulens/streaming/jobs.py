@@ -265,10 +265,15 @@ _PAGE_SCHEMA = (
 )
 
 
+def _page_log(spark: SparkSession, out_dir: str) -> ChangeLog:
+    latest_fetch = F.struct("fetched_at", "page_id")
+    return ChangeLog(spark, os.path.join(out_dir, "pages"), ["url"], _schema(spark, _PAGE_SCHEMA), latest_fetch)
+
+
 def start_page_meta(spark: SparkSession, pages: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Name, share image and product-like images of each arriving usable fetch;
     per url only a later usable fetch replaces the row."""
-    log = ChangeLog(spark, os.path.join(out_dir, "pages"), ["url"], _schema(spark, _PAGE_SCHEMA))
+    log = _page_log(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = batch.filter((F.col("status") == 200) & F.col("html").isNotNull())
@@ -286,11 +291,7 @@ def start_page_meta(spark: SparkSession, pages: DataFrame, out_dir: str, availab
 
 def read_page_meta(spark: SparkSession, out_dir: str, sizes: DataFrame, min_side: int = P.MIN_HERO_SIDE) -> DataFrame:
     """Latest usable fetch per url with its hero, image sizes read now."""
-    changes = ChangeLog(spark, os.path.join(out_dir, "pages"), ["url"], _schema(spark, _PAGE_SCHEMA)).read_all()
-    values = ["fetched_at", "page_id", "name", "og_image", "candidates"]
-    cur = changes.groupBy("url").agg(F.max(F.struct(*values)).alias("_v")).select(
-        "url", *[F.col(f"_v.{c}").alias(c) for c in values]
-    )
+    cur = _page_log(spark, out_dir).current()
     cands = cur.select("url", F.explode("candidates").alias("c")).select("url", "c.position", "c.src")
     big = cands.join(P.latest_sizes(sizes), "src", "left").filter(
         (F.coalesce("width", F.lit(0)) >= min_side) & (F.coalesce("height", F.lit(0)) >= min_side)

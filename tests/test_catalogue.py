@@ -175,3 +175,66 @@ def test_image_rows_on_built_tables(spark):
         (2, "CD-5678", "", ""),
         (4, "GH-0001", "Item", ""),
     ]
+
+
+def test_page_changes_on_built_tables(spark):
+    from skulens.plans import pages
+
+    root = tempfile.mkdtemp(prefix="skulens-catalogue-")
+    _write_tables(spark, root)
+    day = dt.timedelta(days=1)
+    more = [
+        (20, "https://shop.example/g/gh-0001", 500, None, T0 + 2 * day),
+        (21, "https://shop.example/g/gh-0001", 200, _page(), T0 + 3 * day),
+        (22, "https://shop.example/g/gh-0001", 200, _page(h1="New name"), T0 + 4 * day),
+        (23, "https://unlinked.example/", 200, _page(h1="A"), T0),
+        (24, "https://unlinked.example/", 200, _page(h1="a"), T0),
+    ]
+    spark.createDataFrame(more, "page_id bigint, url string, status int, html string, fetched_at timestamp") \
+        .write.mode("append").parquet(os.path.join(root, "web_pages.parquet"))
+    got = sorted(tuple(r) for r in pages.page_changes(spark, root).drop("fetched_at").collect())
+    gh, tie = "https://shop.example/g/gh-0001", "https://shop.example/p/tie-01"
+    # Of two visits at one time, that of a search result comes second; the failed visit doesn't count.
+    assert got == [
+        (gh, 2, "Item", "Item", "https://x.example/GH-0001.jpg", "https://x.example/other.jpg", ["GH-0001"]),
+        (gh, 3, "Item", "Item", "https://x.example/other.jpg", "", ["GH-0001"]),
+        (gh, 5, "Item", "New name", "", "", ["GH-0001"]),
+        (tie, 2, "Item", "Item", "https://x.example/TIE-01-web.jpg", "https://x.example/TIE-01-found.jpg", ["TIE-01"]),
+        ("https://unlinked.example/", 2, "A", "a", "", "", []),
+    ]
+
+
+def test_rescue_images_on_built_tables(spark):
+    from skulens.plans import pages
+
+    root = tempfile.mkdtemp(prefix="skulens-catalogue-")
+    _write_tables(spark, root)
+    assert pages.rescue_images(spark, root).collect() == []  # the page with the logo shows nothing else
+    pictures = ("/i/other.jpg", "/i/cd-5678-small.jpg", "/i/cd-5678-a.jpg", "/i/cd-5678-b.jpg")
+    later = [(30, "https://shop.example/a/CD-5678", 200, _page("https://cdn.example/logo.png", imgs=pictures), T0 + dt.timedelta(days=1))]
+    spark.createDataFrame(later, "page_id bigint, url string, status int, html string, fetched_at timestamp") \
+        .write.mode("append").parquet(os.path.join(root, "web_pages.parquet"))
+    sizes = [(f"https://shop.example{p}", 99 if "small" in p else 100, 300, T0) for p in pictures]
+    spark.createDataFrame(sizes, "src string, width int, height int, measured_at timestamp") \
+        .write.mode("append").parquet(os.path.join(root, "image_sizes.parquet"))
+    assert [tuple(r) for r in pages.rescue_images(spark, root).collect()] == [
+        ("CD-5678", "https://shop.example/i/cd-5678-a.jpg", "https://shop.example/a/CD-5678", "https://cdn.example/logo.png")
+    ]
+
+
+def test_new_search_sites_on_built_tables(spark):
+    root = tempfile.mkdtemp(prefix="skulens-catalogue-")
+    _write_tables(spark, root)
+    assert search.new_search_sites(spark, root).collect() == []  # AB-1234 has a link already
+    # Addresses made up for the test, the user name and password in the first too.
+    found = [
+        ("EF-9999", "https://u:p@www.New.example:8080/ef-9999"), ("NONE-1", "https://new.example/none-1"),
+        ("NONE-1", "https://new.example/none-1"),                                        # delivered twice
+        ("NONE-1", "https://early.example/none-1"), ("EF-9999", "https://early.example/ef-9999x"),  # the second is another code
+        ("EF-9999", "https://market.example/ef-9999"), ("EF-9999", "https://shop.example/ef-9999"),  # known already
+        ("EF-9999", "http://[bad/ef-9999"), ("EF-9999", "http:///ef-9999"), ("none-1", "https://z.example/none-1"),
+    ]
+    rows = [(code, 1, url, None, None, None, None, T0) for code, url in found]
+    spark.createDataFrame(rows, spark.read.parquet(os.path.join(root, "search_hits.parquet")).schema) \
+        .write.mode("append").parquet(os.path.join(root, "search_hits.parquet"))
+    assert [tuple(r) for r in search.new_search_sites(spark, root).collect()] == [(1, "new.example", 2, 2, 2)]
