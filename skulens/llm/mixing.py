@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skulens.operators.common import materialize
+from skulens.operators.common import drop_scratch, materialize
 from skulens.sources.tables import table_path
 
 # Default targets: each value's share of the tokens to this power, which moves
@@ -55,23 +55,27 @@ def fitted_cells(
     other, until all fit.  Targets that the combinations can't meet together
     leave the last sweep's weights.
     """
-    wanted = {m: materialize(_targets(cells, m, targets.get(m)), f"targets-{m}")[0] for m in margins}
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    for m in margins:  # each combination carries its targets, so that no sweep looks them up
+        fitted = fitted.join(_targets(cells, m, targets.get(m)).withColumnRenamed("target", f"target{m}"), m)
+    fitted, before = materialize(fitted, "fitted-cells")
     for _ in range(MAX_SWEEPS):
         fitted = fitted.withColumn("miss", F.lit(0.0))
         for m in margins:
-            now = fitted.groupBy(m).agg(F.sum("weight").alias("now"))
-            scale = now.join(wanted[m], m).select(m, F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(0.0).alias("scale"))
+            now = fitted.groupBy(m).agg(F.sum("weight").alias("now"), F.max(f"target{m}").alias("target"))
+            scale = now.select(m, F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(0.0).alias("scale"))
             fitted = (
                 fitted.join(scale, m)
                 .withColumn("weight", F.col("weight") * F.col("scale"))
                 .withColumn("miss", F.greatest("miss", F.when(F.col("scale") > 0, F.abs(F.log("scale"))).otherwise(0.0)))
                 .drop("scale")
             )
-        fitted, _ = materialize(fitted, "fitted-cells")
+        fitted, path = materialize(fitted, "fitted-cells")
+        drop_scratch(fitted.sparkSession, before)
+        before = path
         if (fitted.agg(F.max("miss")).first()[0] or 0.0) <= TOLERANCE:
             break
-    return fitted.drop("miss")
+    return fitted.drop("miss", *[f"target{m}" for m in margins])
 
 
 def mix_documents(

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skulens.llm.columns import free_name
 from skulens.sources.tables import table_path
 
 _ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -50,9 +51,32 @@ def _positions(text: Column, pattern: str, kind: str, rank: int, keep) -> Column
         spans = F.when(keep(pair["match"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.cast(_SPAN).alias("spans"))
 
+    def part(state: Column, some: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(_SPAN).alias("spans"))
+        return F.aggregate(
+            some, start, step, lambda s: F.struct(s["at"].alias("at"), F.concat(state["parts"], F.array(s["spans"])).alias("parts"))
+        )
+
     pairs = F.arrays_zip(found.alias("match"), F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(F.array().cast(_SPAN))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("parts"))
+    spans = F.aggregate(_in_parts(pairs), start, part, lambda s: F.flatten(s["parts"]))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
+
+
+def _in_parts(items: Column) -> Column:
+    """An array cut into about as many parts as each has items.  What grows with
+    every item is copied at each step, so it grows within a part only."""
+
+    def cut(items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(items))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(items), size), lambda i: F.slice(items, i, size))
+
+    return _with_value(items, cut)
+
+
+def _with_value(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def _weight(count: Column) -> Column:
@@ -110,7 +134,8 @@ def find_secrets(
     within a kind.  A string of 20 or more letters, digits and ``+/_=-`` is
     found too when a window of 20 characters has the entropy of its class and
     the string is not one of the ``allowed`` patterns.  Such strings are looked
-    for in what the known forms leave over, so none overlaps them.  A null or empty text has no secrets; rows that repeat are alike.
+    for in what the known forms leave over, so none overlaps them.  A null or
+    empty text has no secrets; rows that repeat are alike; other columns stay.
     ``spans_column`` replaces a column of that name.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -119,47 +144,56 @@ def find_secrets(
         return _positions(text, pattern, name, rank, lambda m: F.length(F.regexp_extract(m, pattern, group)) >= least)
 
     known = F.concat(*[form(*f, rank) for rank, f in enumerate(FORMS)])
-    random = _positions(F.col("_rest"), _CANDIDATE, ENTROPY_KIND, len(FORMS), lambda m: _looks_random(m, allowed))
+    forms, rest, random_ = (free_name(docs, name) for name in ("forms", "rest", "random"))
+    random = _positions(F.col(rest), _CANDIDATE, ENTROPY_KIND, len(FORMS), lambda m: _looks_random(m, allowed))
     return (
-        docs.withColumn("_known", F.array_sort(known))
-        .withColumn("_rest", _blanked(text, F.col("_known")))
-        .withColumn("_random", random)
-        .withColumn(spans_column, F.array_sort(F.concat("_known", "_random")))
-        .drop("_known", "_rest", "_random")
+        docs.withColumn(forms, F.array_sort(known))
+        .withColumn(rest, _blanked(text, F.col(forms)))
+        .withColumn(random_, random)
+        .withColumn(spans_column, F.array_sort(F.concat(forms, random_)))
+        .drop(forms, rest, random_)
     )
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with a blank for every character of the sorted spans."""
+def _replaced(text: Column, spans: Column, mark) -> Column:
+    """The text with ``mark(at, span)`` for each of the sorted spans, where ``at``
+    is the end of those before it."""
 
-    def step(state: Column, span: Column) -> Column:
-        start = F.greatest(state["at"], span["start"])
-        gap = F.substring(text, state["at"] + 1, start - state["at"])
-        blanks = F.repeat(F.lit(" "), F.greatest(F.lit(0), span["end"] - start))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], gap, blanks).alias("text"))
+    def part(state: Column, some: Column) -> Column:
+        last = F.greatest(state["at"], F.array_max(F.transform(some, lambda s: s["end"])))
+        return _with_value(last, lambda end: up_to(state, some, end))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
+    def up_to(state: Column, some: Column, end: Column) -> Column:
+        base = state["at"]
+        piece = F.substring(text, base + 1, end - base)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+        def step(inner: Column, span: Column) -> Column:
+            at = inner["at"]
+            gap = F.substring(inner["piece"], at - inner["base"] + 1, F.greatest(F.lit(0), span["start"] - at))
+            return F.struct(
+                F.greatest(at, span["end"]).alias("at"), inner["base"].alias("base"), inner["piece"].alias("piece"),
+                F.concat(inner["text"], gap, mark(at, span)).alias("text"),
+            )
 
+        start = F.struct(base.alias("at"), base.alias("base"), piece.alias("piece"), F.lit("").alias("text"))
+        done = F.aggregate(some, start, step, lambda s: s["text"])
+        return F.struct(end.alias("at"), F.concat(state["parts"], F.array(done)).alias("parts"))
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span of :func:`find_secrets` blotted out."""
+    def finish(state: Column) -> Column:
+        return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
-        mark = F.when(span["start"] >= state["at"], F.lit(REDACTED)).otherwise(F.lit(""))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], gap, mark).alias("text")
-        )
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.when(F.size(spans) > 0, F.aggregate(_in_parts(spans), start, part, finish)).otherwise(text)
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with a blank for every character of the sorted spans."""
+    return _replaced(text, spans, lambda at, span: F.repeat(F.lit(" "), F.greatest(F.lit(0), span["end"] - F.greatest(at, span["start"]))))
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """The text with every span of :func:`find_secrets` blotted out."""
+    return _replaced(text, spans, lambda at, span: F.when(span["start"] >= at, F.lit(REDACTED)).otherwise(F.lit("")))
 
 
 def _listed(spans: Column) -> Column:
