@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skulens.llm.columns import free_name
 from skulens.llm.mixing import MIX_SIZE, length_topic, mix_documents, token_count
 from skulens.llm.ngram_join import near_duplicates
 from skulens.llm.piece_tokens import default_model, encode_texts
@@ -22,17 +23,10 @@ from skulens.operators.common import materialize
 from skulens.sources.tables import table_path
 
 
-def _free_name(docs: DataFrame, name: str) -> str:
-    """``name``, with as many underscores as it takes to clash with no column."""
-    while name.lower() in map(str.lower, docs.columns):
-        name += "_"
-    return name
-
-
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with a last column that numbers the
     rows.  Rows are told apart by id and text; the rules judge equal ones alike."""
-    judged, row = _free_name(docs, "judged"), _free_name(docs, "row")
+    judged, row = free_name(docs, "judged"), free_name(docs, "row")
     keyed = docs.withColumn(judged, F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text", "lang").cast("string")))
     kept = judge_quality(keyed, judged).filter("kept").select(judged)
     return keyed.join(kept, judged, "left_semi").select(*docs.columns, F.monotonically_increasing_id().alias(row))
@@ -51,7 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts blotted out."""
-    secrets = _free_name(docs, "secrets")
+    secrets = free_name(docs, "secrets")
     clean = find_secrets(docs, spans_column=secrets).withColumn("text", redacted(F.col("text"), F.col(secrets)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -59,7 +53,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample that gives rare sources, languages and kinds of text more weight;
     ``copies`` says how often it holds each document."""
-    tokens, topic, drawn = (_free_name(docs, name) for name in ("tokens", "topic", "drawn"))
+    tokens, topic, drawn = (free_name(docs, name) for name in ("tokens", "topic", "drawn"))
     sized = docs.withColumn(tokens, token_count("text")).withColumn(topic, length_topic(tokens))
     keyed = sized.withColumn(drawn, F.xxhash64("doc_id", "text"))  # else all without an id are drawn together
     mixed = mix_documents(keyed, ("source", "lang", topic), tokens, drawn, size=MIX_SIZE)
