@@ -2,7 +2,9 @@
 a page doesn't share with other pages of its host.
 
 Runs of words that several distinct texts of a host hold are its menus and
-notices.  They are counted by hash over the whole host.
+notices.  A suffix array finds them: all places of a host's texts outside articles,
+sorted by the words that follow, so that equal runs are neighbours.  Spark sorts it
+in ranges, which may cut a host, a run, or both.
 """
 
 from __future__ import annotations
@@ -11,13 +13,12 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skulens.llm.words import Words, chunks, list_array, sequence_hashes, split_words
 from skulens.operators.common import materialize
 from skulens.sources.tables import table_path
 
@@ -156,11 +157,10 @@ class _Open:
             self._end(*rule)
 
 
-def text_blocks(page: str | None) -> tuple[list[str], bool]:
+def marked_blocks(page: str | None) -> list[tuple[str, bool]]:
     """The page's blocks of text in order, without menus, headers, footers,
-    sidebars, notices, adverts, forms, scripts and comments; whether they are
-    those of the articles that the markup names, or else of the whole page, as
-    where the articles hold less text than the rest.
+    sidebars, notices, adverts, forms, scripts and comments; with each, whether
+    it lies in an article that the markup names.
     Elements without an end tag end where HTML ends them."""
     blocks: list[tuple[str, bool]] = []
     block: list[str] = []
@@ -209,55 +209,90 @@ def text_blocks(page: str | None) -> tuple[list[str], bool]:
     if dropped is None or (opened.tags[-1] == "head" and page[at:].strip()):
         block.append(page[at:])
     close()
+    return blocks
+
+
+def _chosen(blocks: list[tuple[str, bool]]) -> tuple[list[str], bool]:
+    """The blocks of the articles, or else all, as where the articles hold less
+    text than the rest; whether they are the articles'."""
     balance = sum(len(text) if inside else -len(text) for text, inside in blocks)
     named = balance >= 0 and bool(blocks)
     return [text for text, inside in blocks if inside or not named], named
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = ["\n".join(text_blocks(p)[0]) for p in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"]
-        )
+def text_blocks(page: str | None) -> tuple[list[str], bool]:
+    """The page's main blocks as far as the page alone tells them; whether they are
+    those of its articles."""
+    return _chosen(marked_blocks(page))
 
 
-def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the distinct runs of RUN_WORDS words of each text."""
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks joined by line ends, whether each lies in an article, and the text
+    of those that don't."""
+    for batch in batches:
+        pages = [marked_blocks(p) for p in batch.column("html").to_pylist()]
+        columns = [
+            batch.column("id"), batch.column("url"),
+            pa.array(["\n".join(text for text, _ in p) for p in pages], pa.string()),
+            pa.array([[inside for _, inside in p] for p in pages], pa.list_(pa.bool_())),
+            pa.array([" ".join(text for text, inside in p if not inside) for p in pages], pa.string()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["id", "url", "text", "inside", "around"])
+
+
+def _list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each place of a text with the RUN_WORDS words from there; more words
+    decide nothing."""
     for batch in batches:
-        for part in chunks(batch, "text"):
-            words = split_words(part.column("text"))
-            runs = sequence_hashes(words.hashes(), RUN_WORDS).view(np.int64)
-            lists = [np.unique(_of_text(words, i, runs)) for i in range(len(words))]
+        for host, digest, text in zip(*(batch.column(c).to_pylist() for c in ("host", "digest", "around")), strict=True):
+            words = text.split(" ")
+            runs = [" ".join(words[i : i + RUN_WORDS]) for i in range(len(words) - RUN_WORDS + 1)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("host"), part.column("digest"), list_array(lists, pa.int64())], names=["host", "digest", "runs"]
+                [pa.array([x] * len(runs), pa.string()) for x in (host, digest)] + [pa.array(range(len(runs)), pa.int32()), pa.array(runs, pa.string())],
+                names=["host", "digest", "place", "run"],
             )
 
 
-def _of_text(words: Words, row: int, runs: np.ndarray) -> np.ndarray:
-    """Those of the ``runs``, one for each place, that lie in one text."""
-    first, end = words.first[row], words.first[row + 1]
-    return runs[first : max(first, end - RUN_WORDS + 1)]
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that RUN_PAGES texts of a range of the suffix array hold, and those at
+    its ends, which may go on in the next range."""
+
+    def counted(found: list[tuple[str, str, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(
+            [dict(zip(("host", "run", "texts"), x, strict=True)) for x in found],
+            pa.schema([("host", pa.string()), ("run", pa.string()), ("texts", pa.int64())]),
+        )
+
+    host = run = digest = None
+    texts, first = 0, True
+    for batch in batches:
+        found = []
+        for h, r, d in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if r != run or h != host:
+                if texts >= RUN_PAGES or (first and texts):
+                    found.append((host, run, texts))
+                first = first and not texts
+                host, run, digest, texts = h, r, None, 0
+            if d != digest:
+                digest, texts = d, texts + 1
+        yield counted(found)
+    if texts:
+        yield counted([(host, run, texts)])
 
 
 def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words that lie in a run of the row's list."""
+    """The main text of pages whose blocks outside articles lose the runs that
+    begin at the row's places."""
     for batch in batches:
-        for part in chunks(batch, "text"):
-            words = split_words(part.column("text"))
-            runs = sequence_hashes(words.hashes(), RUN_WORDS).view(np.int64)
-            texts = part.column("text").to_pylist()
-            for i, shared in enumerate(part.column("shared")):
-                if not shared.is_valid:
-                    continue
-                change = np.zeros(words.first[i + 1] - words.first[i] + 1, dtype=np.int64)
-                starts = np.flatnonzero(np.isin(_of_text(words, i, runs), shared.values.to_numpy()))
-                change[starts] += 1
-                change[starts + RUN_WORDS] -= 1
-                own = iter(np.cumsum(change) == 0)
-                blocks = [" ".join([w for w in block.split(" ") if next(own)]) for block in texts[i].split("\n")]
-                texts[i] = "\n".join(filter(None, blocks))
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
+        texts = []
+        for text, inside, places in zip(*(batch.column(c).to_pylist() for c in ("text", "inside", "places")), strict=True):
+            blocks = list(zip(text.split("\n"), inside, strict=True))
+            if places:
+                shared = {at + k for at in places for k in range(RUN_WORDS)}
+                at = count()
+                blocks = [(b if i else " ".join([w for w in b.split(" ") if next(at) not in shared]), i) for b, i in blocks]
+            texts.append("\n".join(_chosen([x for x in blocks if x[0]])[0]))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
 
 def extract_main_text(
@@ -267,30 +302,34 @@ def extract_main_text(
     with character references decoded and single blanks inside a block.
 
     Where the markup names an article, all its blocks are kept, however often
-    they occur elsewhere; if most of the text stands outside it, as beside a
-    teaser, the page keeps all blocks.  Other pages lose the runs of RUN_WORDS words that
-    RUN_PAGES distinct texts of their host hold; copies of a page count once.
-    A null or empty page has
-    an empty text.  Rows without a URL are compared with each other; repeated
-    rows stay; other columns are left out.
+    they occur elsewhere.  Text outside articles loses the runs of RUN_WORDS words
+    that RUN_PAGES pages of the host with distinct texts hold there; copies count
+    once.  What is left of it counts where a page has no article, or more text beside its
+    articles than in them, as beside a teaser: such a page keeps all blocks.
+    A null or empty page has an empty text.  Rows without a URL are compared with
+    each other; repeated rows stay; other columns are left out.
     """
     kind = pages.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, url string, text string"
     rows = pages.select(
         F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.coalesce(html_column, F.lit("")).alias("html")
     )
-    named = F.col("html").rlike(r"(?i)<(article|main)\b")
+    blocks = rows.mapInArrow(_extract, f"id {kind}, url string, text string, inside array<boolean>, around string")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
-    page = ["host", "digest"]
-    open_, _ = materialize(
-        rows.filter(~named).mapInArrow(_extract, schema).withColumns({"host": host, "digest": F.sha2("text", 256)}), "open-pages"
+    page, order = ["host", "digest"], ["host", "run", "digest"]
+    open_, _ = materialize(blocks.filter("around <> ''").withColumns({"host": host, "digest": F.sha2(F.concat("text", F.lit("\n\n"), "around"), 256)}), "open-pages")
+    suffixes = (
+        open_.groupBy(*page).agg(F.min("around").alias("around"))
+        .mapInArrow(_list_suffixes, "host string, digest string, place int, run string")
+    )
+    suffix_array = suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    common = (
+        suffix_array.mapInArrow(_compare_neighbours, "host string, run string, texts long")
+        .groupBy("host", "run").agg(F.sum("texts").alias("texts")).filter(F.col("texts") >= RUN_PAGES).select("host", "run")
     )
-    texts = open_.filter("text <> ''").groupBy(*page).agg(F.min("text").alias("text"))
-    runs = texts.mapInArrow(_list_runs, "host string, digest string, runs array<long>").select(*page, F.explode("runs").alias("run"))
-    common = runs.groupBy("host", "run").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") >= RUN_PAGES).select("host", "run")
-    shared = runs.join(common, ["host", "run"]).groupBy(*page).agg(F.collect_list("run").alias("shared"))
-    compared = open_.join(shared, page, "left").select("id", "url", "text", "shared").mapInArrow(_without_runs, schema)
-    return rows.filter(named).mapInArrow(_extract, schema).union(compared).toDF(id_column, "url", "text")
+    places = suffixes.join(common, ["host", "run"]).groupBy(*page).agg(F.collect_list("place").alias("places"))
+    compared = open_.join(places, page, "left").select("id", "url", "text", "inside", "places")
+    compared = compared.mapInArrow(_without_runs, f"id {kind}, url string, text string")
+    return blocks.filter("around = ''").select("id", "url", "text").union(compared).toDF(id_column, "url", "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
